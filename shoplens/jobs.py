@@ -195,6 +195,11 @@ def product_page_views(spark, data_dir):
     return funnels.product_page_views(*_t(spark, data_dir, V))
 
 
+def views_after_product(spark, data_dir):
+    """Product page views paired with later views of their visit, counted per row."""
+    return funnels.views_after_product(*_t(spark, data_dir, V))
+
+
 def product_funnel_counts(spark, data_dir):
     return funnels.product_funnel_counts(*_t(spark, data_dir, V))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.columns import PVID, SID, URL
@@ -43,37 +43,90 @@ def next_view(views: DataFrame, firsts: DataFrame, groups: Sequence[str]) -> Dat
     return firsts.join(hits, [*groups, SID], "left")
 
 
+def visit_runs(views: DataFrame, *columns) -> DataFrame:
+    """Distinct views cut into runs: range partitions over (visit, view id).
+
+    Each row carries ``_run``, its partition index. A visit longer than a partition
+    spans several consecutive runs, so per-visit ordered work can be done per run and
+    stitched together from small per-run summaries. The result is materialised once
+    (reliable checkpoint in the shared work folder): a recomputed range shuffle could
+    draw other range bounds and disagree with the summaries.
+    """
+    work_dir(views.sparkSession)  # makes sure a checkpoint folder is set
+    return (views.select(SID, PVID, URL, *columns)
+            .repartitionByRange(SID, PVID)
+            .distinct()
+            .withColumn("_run", F.spark_partition_id())
+            .checkpoint())
+
+
 def view_transitions(views: DataFrame) -> DataFrame:
     """Every distinct view with the URL of the next view of its visit.
 
     Columns: visit id, view id, ``from_url`` and ``to_url`` (NULL for a visit's last
-    view). Views are range-partitioned on (visit, view id), so one very long visit is
-    spread over several partitions ("runs") instead of one task. A window ordered by
-    view id links views inside each run; the last view of a run is then linked to the
-    first view of the visit's next run through a small per-run summary.
+    view). A window ordered by view id links the views inside each run (see
+    :func:`visit_runs`); the last view of a run is then linked to the first view of the
+    visit's next run through a per-run summary, so no task ever orders a whole visit.
     """
-    work_dir(views.sparkSession)  # makes sure a checkpoint folder is set
-    # The run id is read by two branches below, so it is materialised once: a
-    # recomputed range shuffle could draw other range bounds.
-    ranged = (views.select(SID, PVID, URL)
-              .repartitionByRange(SID, PVID)
-              .distinct()
-              .withColumn("_run", F.spark_partition_id())
-              .checkpoint())
+    runs = visit_runs(views)
     in_run = Window.partitionBy("_run", SID).orderBy(PVID)
-    linked = ranged.withColumn("to_url", F.lead(URL).over(in_run))
-    inner = linked.where(F.col("to_url").isNotNull())
-
-    runs = (ranged.groupBy("_run", SID)
-            .agg(F.min_by(URL, PVID).alias("_first_url"), F.max(PVID).alias("_last_pv"),
-                 F.max_by(URL, PVID).alias("_last_url")))
+    inner = (runs.withColumn("to_url", F.lead(URL).over(in_run))
+             .where(F.col("to_url").isNotNull()))
+    summary = (runs.groupBy("_run", SID)
+               .agg(F.min_by(URL, PVID).alias("_first_url"), F.max(PVID).alias("_last_pv"),
+                    F.max_by(URL, PVID).alias("_last_url")))
     by_visit = Window.partitionBy(SID).orderBy("_run")
-    boundary = runs.select(SID, F.col("_last_pv").alias(PVID), F.col("_last_url").alias(URL),
-                           F.lead("_first_url").over(by_visit).alias("to_url"))
+    boundary = summary.select(SID, F.col("_last_pv").alias(PVID), F.col("_last_url").alias(URL),
+                              F.lead("_first_url").over(by_visit).alias("to_url"))
     return (inner.select(SID, PVID, F.col(URL).alias("from_url"), "to_url")
             .unionByName(boundary.select(SID, PVID, F.col(URL).alias("from_url"), "to_url")))
 
 
+def views_after_anchors(views: DataFrame, label: Column, labels: Sequence[str]) -> DataFrame:
+    """The (anchor view, later view) pairs of each visit, counted instead of listed.
+
+    ``label`` gives a view's anchor label (one of ``labels``) or NULL. Output: one row
+    per visit, anchor label and ``landing_page`` (URL of a later view of the visit, or
+    NULL for an anchor that is the visit's last view) with ``pairs``, the number of
+    (anchor, later view) pairs giving that row. Listing the pairs would grow with the
+    square of a visit's length; instead each view is weighted by the number of anchors
+    before it, from running counts per run plus the anchors of the visit's earlier runs.
+    """
+    flags = [(F.col("_label") == name).cast("int") for name in labels]
+    runs = visit_runs(views, label.alias("_label"))
+    before = Window.partitionBy("_run", SID).orderBy(PVID).rowsBetween(
+        Window.unboundedPreceding, -1)
+    weighted = runs.select("_run", SID, URL, *[
+        F.coalesce(F.sum(flag).over(before), F.lit(0)).alias(f"_in_{i}")
+        for i, flag in enumerate(flags)])
+    per_url = (weighted.groupBy("_run", SID, URL)
+               .agg(F.count(F.lit(1)).alias("_views"),
+                    *[F.sum(f"_in_{i}").alias(f"_in_{i}") for i in range(len(labels))]))
+
+    earlier = Window.partitionBy(SID).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    summary = runs.groupBy("_run", SID).agg(
+        F.max(PVID).alias("_last_pv"), F.max_by("_label", PVID).alias("_last_label"),
+        *[F.sum(flag).alias(f"_n_{i}") for i, flag in enumerate(flags)])
+    offsets = summary.select("_run", SID, "_last_pv", "_last_label", *[
+        F.coalesce(F.sum(f"_n_{i}").over(earlier), F.lit(0)).alias(f"_off_{i}")
+        for i in range(len(labels))])
+
+    totals = (per_url.join(offsets, ["_run", SID])
+              .groupBy(SID, URL)
+              .agg(*[F.sum(F.col(f"_off_{i}") * F.col("_views") + F.col(f"_in_{i}"))
+                     .alias(f"_p_{i}") for i in range(len(labels))]))
+    stacked = totals.select(SID, F.col(URL).alias("landing_page"), F.explode(F.array(*[
+        F.struct(F.lit(name).alias("anchor_label"), F.col(f"_p_{i}").cast("bigint").alias("pairs"))
+        for i, name in enumerate(labels)])).alias("_r")).select(SID, "_r.*", "landing_page")
+    last = (offsets.groupBy(SID).agg(F.max_by("_last_label", "_last_pv").alias("anchor_label"))
+            .where(F.col("anchor_label").isNotNull())
+            .select(SID, "anchor_label", F.lit(None).cast("string").alias("landing_page"),
+                    F.lit(1).cast("bigint").alias("pairs")))
+    return (stacked.where(F.col("pairs") > 0)
+            .select(SID, "anchor_label", "landing_page", "pairs")
+            .unionByName(last))
+
+
 def click_paths(views: DataFrame) -> DataFrame:
     """One row per visit with views: ``path``, the URLs of its distinct views in id
     order, and ``n_views``. The set of (id, URL) pairs is built with partial

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import in_range, rate, week_start
 from shoplens.operators.columns import ORDER, PVID, SID, TS, URL
 from shoplens.operators.funnel import anchored_steps, step_counts
+from shoplens.operators.paths import views_after_anchors
 from shoplens.operators.visits import distinct_visits, page_flags, segment, visit_orders
 from shoplens.plans import params as P
 
@@ -132,6 +133,18 @@ def product_page_views(views: DataFrame, start: str = P.PRODUCT_FUNNEL_START,
             .select(SID, PVID, F.col(URL).alias("product_page_seen")).distinct())
 
 
+def views_after_product(views: DataFrame, start: str = P.PRODUCT_FUNNEL_START,
+                        end: str = P.PRODUCT_FUNNEL_END,
+                        labels: Mapping[str, str] = P.PRODUCT_LABELS) -> DataFrame:
+    """Each product page view of the window paired with every later view of its visit,
+    as a counted multiset: per visit, ``product_seen`` label and ``landing_page`` (later
+    view's URL, NULL for an anchor without later views), ``pairs`` is how many
+    (product view, later view) pairs give that row. Distinct views only."""
+    label = F.when(in_range(TS, start, end), _label(URL, labels))
+    return (views_after_anchors(views, label, list(labels.values()))
+            .withColumnRenamed("anchor_label", "product_seen"))
+
+
 def _product_anchors(views: DataFrame, start, end, labels: Mapping[str, str]) -> DataFrame:
     return (views.where(F.col(URL).isin(list(labels)) & in_range(TS, start, end))
             .select(_label(URL, labels).alias("product_seen"), SID, PVID))

@@ -68,3 +68,30 @@ def test_next_view_with_a_hot_visit_in_many_groups(spark):
             later = [v for v in vs if v[0] > a]
             want[(grp, visit)] = later[0] if later else (None, None)
     assert len(want) > 20 and got == want
+
+
+def test_views_after_anchors_counts_pairs_with_a_hot_visit(spark):
+    from shoplens.operators.paths import views_after_anchors
+
+    rows = _log(n_hot=2500)
+    views = spark.createDataFrame(rows, SCHEMAS["website_pageviews"]).repartition(4)
+    label = (F.when(F.col("pageview_url") == "/cart", "c")
+             .when(F.col("pageview_url") == "/the-original-mr-fuzzy", "m"))
+    got = Counter({(r.website_session_id, r.anchor_label, r.landing_page): r.pairs
+                   for r in views_after_anchors(views, label, ["c", "m"]).collect()})
+
+    want = Counter()
+    by_visit = {}
+    for pv, _, visit, url in set(rows):
+        by_visit.setdefault(visit, []).append((pv, url))
+    names = {"/cart": "c", "/the-original-mr-fuzzy": "m"}
+    for visit, vs in by_visit.items():
+        vs.sort()
+        for i, (pv, url) in enumerate(vs):
+            if url in names:
+                later = vs[i + 1:]
+                for _, later_url in later:
+                    want[(visit, names[url], later_url)] += 1
+                if not later:
+                    want[(visit, names[url], None)] += 1
+    assert got == want
