@@ -95,6 +95,14 @@ def monthly_conversion_by_channel(spark, data_dir):
     return traffic.monthly_conversion_by_channel(*_t(spark, data_dir, S, O))
 
 
+def channel_group_monthly(spark, data_dir):
+    return traffic.channel_group_monthly(*_t(spark, data_dir, S, O))
+
+
+def weekday_hour_sessions(spark, data_dir):
+    return traffic.weekday_hour_sessions(*_t(spark, data_dir, S))
+
+
 # Pages -----------------------------------------------------------------------------
 
 def top_pages(spark, data_dir):

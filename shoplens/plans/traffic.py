@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import in_range, rate, week_start
@@ -98,3 +98,41 @@ def monthly_conversion_by_channel(sessions: DataFrame, orders: DataFrame) -> Dat
         "yr", "mo", *_CHANNEL, "sessions", "orders", revenue.alias("revenue"),
         rate("orders", "sessions").alias("session_to_order_conv_rt"),
         per_unit(revenue, "sessions").alias("revenue_per_session"))
+
+
+def channel_group(source: str = "utm_source", campaign: str = "utm_campaign",
+                  referer: str = "http_referer") -> Column:
+    """Channel group of a visit from its tracking values, compared exactly as stored:
+    direct type-in (no source, no referrer), organic search (no source, a referrer),
+    paid nonbrand, paid brand, paid social (the pilot campaign), other paid."""
+    return (F.when(F.col(source).isNull() & F.col(referer).isNull(), "direct_type_in")
+            .when(F.col(source).isNull(), "organic_search")
+            .when(F.col(campaign) == "nonbrand", "paid_nonbrand")
+            .when(F.col(campaign) == "brand", "paid_brand")
+            .when(F.col(campaign) == "pilot", "paid_social")
+            .otherwise("other_paid"))
+
+
+def channel_group_monthly(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per visit month and channel group: visits, their orders at any time and
+    orders per visit, to follow how the channel mix shifts from paid to free traffic."""
+    visits = distinct_visits(sessions, TS, "utm_source", "utm_campaign", "http_referer")
+    counts = conversion(visits, orders, by=[F.year(TS).alias("yr"), F.month(TS).alias("mo"),
+                                            channel_group().alias("channel_group")])
+    return counts.select("yr", "mo", "channel_group", "sessions", "orders",
+                         rate("orders", "sessions").alias("session_to_order_conv_rt"))
+
+
+def weekday_hour_sessions(sessions: DataFrame) -> DataFrame:
+    """Per weekday (1 = Sunday ... 7 = Saturday) and hour of the visit's start: visits,
+    the number of dates of that weekday holding any visit, and the average visits per
+    such day (rounded half up to 2 places), for staffing and bid schedules."""
+    visits = distinct_visits(sessions, TS)
+    per_slot = (visits.groupBy(F.dayofweek(TS).alias("weekday"), F.hour(TS).alias("hour"))
+                .agg(F.count(F.lit(1)).alias("sessions")))
+    # At most seven rows, so broadcasting them is bounded whatever the data size.
+    days = (visits.select(F.to_date(TS).alias("_day")).distinct()
+            .groupBy(F.dayofweek("_day").alias("weekday")).agg(F.count(F.lit(1)).alias("days")))
+    return (per_slot.join(F.broadcast(days), "weekday")
+            .select("weekday", "hour", "sessions", "days",
+                    rate("sessions", "days", 2).alias("avg_sessions")))
