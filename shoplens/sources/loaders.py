@@ -7,6 +7,7 @@ differ in any column is not guessed at: all of its rows are quarantined.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,36 @@ def _row_is_valid(table: str) -> Column:
     return valid
 
 
+def key_status(raw: DataFrame, table: str) -> DataFrame:
+    """One row per non-NULL key of raw ``table``: ``_row`` (its smallest whole row),
+    ``_conflict`` (its rows are not all identical) and ``_all_valid``."""
+    key = KEYS[table]
+    # A key's rows are all identical exactly when its smallest and largest whole row
+    # are equal (NULL fields compared as values). Both are combined map-side, so one
+    # shuffle of at most one row per key and task decides every key, however often a
+    # row is repeated.
+    row = F.struct(*raw.columns)
+    return (raw.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.min(row).alias("_row"), F.max(row).alias("_max_row"),
+                 F.bool_and(_row_is_valid(table)).alias("_all_valid"))
+            .select(key, "_row", "_all_valid",
+                    (~F.col("_row").eqNullSafe(F.col("_max_row"))).alias("_conflict")))
+
+
+def split(raw: DataFrame, status: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) of raw ``table`` given its :func:`key_status`."""
+    key = KEYS[table]
+    clean = (status.where(~F.col("_conflict") & F.col("_all_valid"))
+             .select("_row.*"))
+    rejected = (status.where(F.col("_conflict") | ~F.col("_all_valid"))
+                .select(key, F.when(F.col("_conflict"), "conflicting_rows")
+                        .otherwise("invalid_row").alias("reason")))
+    quarantine = (raw.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
+                  .unionByName(raw.join(rejected, key, "inner").select(*raw.columns, "reason")))
+    return clean, quarantine
+
+
 def validate(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Split raw rows of ``table`` into (clean, quarantine).
 
@@ -29,29 +60,23 @@ def validate(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     quarantine: the raw rows with a NULL key, and all raw rows of a key that has an
     invalid row or rows that differ, with a ``reason``.
     """
-    key = KEYS[table]
-    columns = raw.columns
-    distinct_rows = raw.distinct().withColumn("_valid", _row_is_valid(table))
-    per_key = (distinct_rows.where(F.col(key).isNotNull())
-               .groupBy(key)
-               .agg(F.count(F.lit(1)).alias("_variants"),
-                    F.bool_and("_valid").alias("_all_valid"),
-                    F.min(F.struct(*columns)).alias("_row")))
-    clean = (per_key.where((F.col("_variants") == 1) & F.col("_all_valid"))
-             .select("_row.*"))
-    rejected = (per_key.where((F.col("_variants") > 1) | ~F.col("_all_valid"))
-                .select(key, F.when(F.col("_variants") > 1, "conflicting_rows")
-                        .otherwise("invalid_row").alias("reason")))
-    quarantine = (raw.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
-                  .unionByName(raw.join(rejected, key, "inner").select(*columns, "reason")))
-    return clean, quarantine
+    return split(raw, key_status(raw, table), table)
 
 
 def load_table(spark: SparkSession, table: str, source: str, out_dir: str) -> DataFrame:
     """Validate raw ``table`` read from ``source``; write ``<out_dir>/clean`` and
-    ``<out_dir>/quarantine`` as Parquet and return the clean table read back."""
+    ``<out_dir>/quarantine`` as Parquet and return the clean table read back.
+
+    The per-key status feeds both writes, so it is kept (memory, then local disk)
+    between them; lost blocks are recomputed from the raw files, since the status is
+    deterministic.
+    """
     raw = spark.read.schema(SCHEMAS[table]).parquet(source)
-    clean, quarantine = validate(raw, table)
-    clean.write.mode("errorifexists").parquet(f"{out_dir}/clean")
-    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    status = key_status(raw, table).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean, quarantine = split(raw, status, table)
+        clean.write.mode("errorifexists").parquet(f"{out_dir}/clean")
+        quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    finally:
+        status.unpersist()
     return spark.read.schema(SCHEMAS[table]).parquet(f"{out_dir}/clean")
