@@ -191,6 +191,10 @@ def weekly_site_funnel(spark, data_dir):
     return funnels.weekly_site_funnel(*_t(spark, data_dir, S, V))
 
 
+def channel_device_funnel(spark, data_dir):
+    return funnels.channel_device_funnel(*_t(spark, data_dir, S, V))
+
+
 def billing_variant_exposures(spark, data_dir):
     return funnels.billing_variant_exposures(*_t(spark, data_dir, V, O))
 
@@ -256,6 +260,10 @@ def monthly_sales(spark, data_dir):
     return sales.monthly_sales(*_t(spark, data_dir, O))
 
 
+def order_lag_by_month(spark, data_dir):
+    return sales.order_lag_by_month(*_t(spark, data_dir, S, O))
+
+
 def monthly_product_sales(spark, data_dir):
     return sales.monthly_product_sales(*_t(spark, data_dir, O))
 

@@ -104,6 +104,20 @@ def weekly_site_funnel(sessions: DataFrame, views: DataFrame,
                        by=["week_start"])
 
 
+def channel_device_funnel(sessions: DataFrame, views: DataFrame,
+                          steps: Mapping[str, Sequence[str]] = WEEKLY_FUNNEL) -> DataFrame:
+    """Per traffic source, campaign and device, over the whole history: visits, visits
+    reaching each funnel stage at any time (unordered), and each stage's count over
+    the one before it (``<stage>_rt``), to see which channel loses buyers where.
+    Views of unknown visits are ignored; NULL sources and campaigns form groups."""
+    keys = ["utm_source", "utm_campaign", "device_type"]
+    flags = _flags_for(distinct_visits(sessions, *keys), views, steps)
+    counts = step_counts(flags, list(steps), by=keys)
+    chain = ["sessions", *steps]
+    return counts.select("*", *[rate(num, den).alias(f"{num}_rt")
+                                for den, num in zip(chain, chain[1:])])
+
+
 def billing_variant_exposures(views: DataFrame, orders: DataFrame,
                               variants: tuple = P.BILLING_PAGES) -> DataFrame:
     """Every distinct view of a billing variant paired with every order of its visit

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import in_range, per_unit, rate
-from shoplens.operators.columns import LEAD_PRODUCT, ORDER, TS, URL
+from shoplens.operators.columns import LEAD_PRODUCT, ORDER, SID, TS, URL
 from shoplens.operators.conversion import conversion
 from shoplens.operators.sales import cross_sell, sales
 from shoplens.operators.visits import distinct_visits
@@ -25,6 +25,29 @@ def monthly_sales(orders: DataFrame, end: str = P.MONTHLY_SALES_END) -> DataFram
                     F.col("margin").alias("total_margin")))
 
 
+def order_lag_by_month(sessions: DataFrame, orders: DataFrame,
+                       late_after_minutes: int = 60) -> DataFrame:
+    """Per calendar month of the order: orders, those whose visit is known
+    (``matched_orders``), and for those the average and longest time from the visit's
+    start to the order in minutes (whole seconds, rounded half up to 2 places) and the
+    orders placed more than ``late_after_minutes`` after the visit started. Long lags
+    show buyers who come back to an open tab; negative ones flag clock problems. The
+    wall-clock difference is exact in a UTC session (the recommended setting)."""
+    visits = distinct_visits(sessions, TS).select(SID, F.col(TS).alias("_visit_at"))
+    lag = F.timestamp_diff("SECOND", F.col("_visit_at"), F.col(TS))
+    per_month = (orders.select(SID, TS).join(visits, SID, "left")
+                 .groupBy(F.year(TS).alias("yr"), F.month(TS).alias("mo"))
+                 .agg(F.count(F.lit(1)).alias("orders"),
+                      F.count(lag).alias("matched_orders"),
+                      F.sum(lag.cast("decimal(38,0)")).alias("_lag_sum"),
+                      F.max(lag).alias("_lag_max"),
+                      F.count_if(lag > late_after_minutes * 60).alias("late_orders")))
+    return per_month.select(
+        "yr", "mo", "orders", "matched_orders",
+        rate("_lag_sum", F.col("matched_orders") * 60, 2).alias("avg_minutes_to_order"),
+        rate("_lag_max", F.lit(60), 2).alias("max_minutes_to_order"), "late_orders")
+
+
 def monthly_product_sales(orders: DataFrame) -> DataFrame:
     """Per calendar month and lead product, over the whole history: orders, revenue, margin."""
     return sales(orders, by=[F.year(TS).alias("yr"), F.month(TS).alias("mo"), LEAD_PRODUCT])
