@@ -15,6 +15,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -67,20 +68,27 @@ class StreamJob:
     schema: StructType
     build: callable
 
-    def run(self, spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
-            max_files_per_trigger: int | None = None, timeout: float | None = None) -> None:
-        """Run over ``source``, keeping state in ``<out_dir>/checkpoint`` and the
-        changelog in ``<out_dir>/table``. With ``available_now`` it processes every
-        file present and stops; rerunning it later resumes from the checkpoint."""
+    def start(self, spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
+              max_files_per_trigger: int | None = None) -> StreamingQuery:
+        """Start over ``source``, keeping state in ``<out_dir>/checkpoint`` and the
+        changelog in ``<out_dir>/table``, and return the running query. With
+        ``available_now`` it processes every file present and stops; starting it again
+        later resumes from the checkpoint."""
         updates = self.build(read_stream(spark, self.table, source, max_files_per_trigger))
         query = (updates.writeStream.outputMode("update")
                  .foreachBatch(writer(f"{out_dir}/table"))
                  .option("checkpointLocation", f"{out_dir}/checkpoint")
                  .queryName(f"{self.name}_{os.path.basename(out_dir)}"))
         query = query.trigger(availableNow=True) if available_now else query
-        handle = query.start()
+        return query.start()
+
+    def run(self, spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
+            max_files_per_trigger: int | None = None, timeout: float | None = None) -> None:
+        """:meth:`start`, then with ``available_now`` wait until every present file
+        is processed."""
+        handle = self.start(spark, source, out_dir, available_now, max_files_per_trigger)
         if available_now:
-            handle.awaitTermination(timeout)
+            _finish(handle, timeout)
 
     def result(self, spark: SparkSession, out_dir: str) -> DataFrame:
         """The current table written by :meth:`run`."""
@@ -173,7 +181,19 @@ def top_pages_result(spark: SparkSession, out_dir: str) -> DataFrame:
         F.coalesce("views", F.lit(0)).alias("views"))
 
 
-def run_top_pages(spark: SparkSession, source: str, out_dir: str, **kw) -> None:
-    """Run both page streams (distinct visits per URL, distinct views per URL)."""
-    PAGE_SESSIONS.run(spark, source, f"{out_dir}/sessions", **kw)
-    PAGE_VIEWS.run(spark, source, f"{out_dir}/views", **kw)
+def run_top_pages(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
+                  max_files_per_trigger: int | None = None, timeout: float | None = None) -> None:
+    """Run both page streams (distinct visits per URL, distinct views per URL) side by
+    side; they read the same files but keep separate state and changelogs."""
+    handles = [job.start(spark, source, f"{out_dir}/{part}", available_now, max_files_per_trigger)
+               for job, part in ((PAGE_SESSIONS, "sessions"), (PAGE_VIEWS, "views"))]
+    if available_now:
+        for handle in handles:
+            _finish(handle, timeout)
+
+
+def _finish(handle: StreamingQuery, timeout: float | None) -> None:
+    """Wait for an available-now query; raise its error, or a timeout, if it did not end."""
+    if handle.awaitTermination(timeout) is False:
+        handle.stop()
+        raise TimeoutError(f"stream {handle.name} did not finish within {timeout} s")
