@@ -284,6 +284,10 @@ def cross_sell_rates(spark, data_dir):
     return sales.cross_sell_rates(*_t(spark, data_dir, O, I))
 
 
+def order_basket_monthly(spark, data_dir):
+    return sales.order_basket_monthly(*_t(spark, data_dir, O, I))
+
+
 def cross_sell_by_quarter(spark, data_dir):
     return sales.cross_sell_by_quarter(*_t(spark, data_dir, O, I))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import in_range, per_unit, rate
-from shoplens.operators.columns import LEAD_PRODUCT, ORDER, SID, TS, URL
+from shoplens.operators.columns import LEAD_PRODUCT, ORDER, PRICE, SID, TS, URL
 from shoplens.operators.conversion import conversion
 from shoplens.operators.sales import cross_sell, sales
 from shoplens.operators.visits import distinct_visits
@@ -48,6 +48,34 @@ def order_lag_by_month(sessions: DataFrame, orders: DataFrame,
         rate("_lag_max", F.lit(60), 2).alias("max_minutes_to_order"), "late_orders")
 
 
+def order_basket_monthly(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per calendar month of the order: orders, their order lines (``items``), lines per
+    order, average order value (price_usd of the order, rounded half up to 2 places),
+    orders holding at least one add-on line, their share, and the price of all add-on
+    lines. It shows whether cross-selling grows the basket over time.
+
+    Lines are summed per order first (a few per order, combined before the shuffle),
+    then joined to the orders, so orders without lines count with none and lines of
+    unknown orders are ignored. Order and line ids are unique, so rows are counted.
+    """
+    addon = F.col("is_primary_item") == 0
+    per_order = (items.groupBy(ORDER)
+                 .agg(F.count(F.lit(1)).alias("_lines"),
+                      F.count_if(addon).alias("_addon_lines"),
+                      F.sum(F.when(addon, F.col(PRICE))).alias("_addon_revenue")))
+    per_month = (orders.select(ORDER, TS, PRICE).join(per_order, ORDER, "left")
+                 .groupBy(F.year(TS).alias("yr"), F.month(TS).alias("mo"))
+                 .agg(F.count(F.lit(1)).alias("orders"),
+                      F.coalesce(F.sum("_lines"), F.lit(0)).alias("items"),
+                      F.sum(PRICE).alias("_revenue"),
+                      F.count_if(F.col("_addon_lines") > 0).alias("add_on_orders"),
+                      F.coalesce(F.sum("_addon_revenue"), F.lit(0)).alias("add_on_revenue")))
+    return per_month.select(
+        "yr", "mo", "orders", "items", rate("items", "orders").alias("items_per_order"),
+        per_unit("_revenue", "orders", 2).alias("avg_order_value"), "add_on_orders",
+        rate("add_on_orders", "orders").alias("add_on_rate"), "add_on_revenue")
+
+
 def monthly_product_sales(orders: DataFrame) -> DataFrame:
     """Per calendar month and lead product, over the whole history: orders, revenue, margin."""
     return sales(orders, by=[F.year(TS).alias("yr"), F.month(TS).alias("mo"), LEAD_PRODUCT])

@@ -1,9 +1,11 @@
-"""Channel, funnel-by-channel, visit-timing and order-lag reports on the hand-built
+"""Channel, funnel-by-channel, visit-timing, order-lag and basket reports on the hand-built
 fixture, with expected rows worked out by hand. Extra visits, views and orders below
 are made up for the tests."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from shoplens.plans import funnels, sales, traffic
@@ -89,3 +91,24 @@ def test_order_lag_by_month(spark):
 def test_order_lag_without_matched_visits_is_null(spark):
     s, _, o, *_ = fx.build(spark, sessions=[], orders=fx.ORDERS[:1])
     check(sales.order_lag_by_month(s, o), [(2012, 3, 1, 0, None, None, 0)])
+
+
+def test_order_basket_monthly(spark):
+    orders = fx.ORDERS + [
+        (6, "2013-01-20 12:00:00", 13, 1, "10.00", "4.00"),   # no lines at all
+        (7, "2012-08-20 12:00:00", 11, 1, "0.02", "0.01"),    # average lands on a half cent
+    ]
+    lines = fx.ORDER_LINES + [(99, 2, 0)]                      # line of an unknown order
+    _, _, o, i, _ = fx.build(spark, sessions=SESSIONS, orders=orders, lines=lines)
+    # Every fixture line is priced 10.00; orders 4 and 5 hold five add-on lines between them.
+    check(sales.order_basket_monthly(o, i), [
+        (2012, 3, 1, 1, 1.0, 50.0, 0, 0.0, Decimal("0.00")),
+        (2012, 5, 1, 1, 1.0, 50.0, 0, 0.0, Decimal("0.00")),
+        (2012, 8, 2, 1, 0.5, 25.01, 0, 0.0, Decimal("0.00")),
+        (2013, 1, 3, 7, 2.3333, 115.0, 2, 0.6667, Decimal("50.00")),
+    ])
+
+
+def test_order_basket_monthly_without_lines(spark):
+    _, _, o, i, _ = fx.build(spark, sessions=SESSIONS, orders=fx.ORDERS[:1], lines=[])
+    check(sales.order_basket_monthly(o, i), [(2012, 3, 1, 0, 0.0, 50.0, 0, 0.0, Decimal("0.00"))])
