@@ -288,6 +288,10 @@ def order_basket_monthly(spark, data_dir):
     return sales.order_basket_monthly(*_t(spark, data_dir, O, I))
 
 
+def product_line_sales_monthly(spark, data_dir):
+    return sales.product_line_sales_monthly(*_t(spark, data_dir, I))
+
+
 def cross_sell_by_quarter(spark, data_dir):
     return sales.cross_sell_by_quarter(*_t(spark, data_dir, O, I))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import in_range, per_unit, rate
-from shoplens.operators.columns import LEAD_PRODUCT, ORDER, PRICE, SID, TS, URL
+from shoplens.operators.columns import COGS, LEAD_PRODUCT, ORDER, PRICE, SID, TS, URL
 from shoplens.operators.conversion import conversion
 from shoplens.operators.sales import cross_sell, sales
 from shoplens.operators.visits import distinct_visits
@@ -76,6 +76,23 @@ def order_basket_monthly(orders: DataFrame, items: DataFrame) -> DataFrame:
         rate("add_on_orders", "orders").alias("add_on_rate"), "add_on_revenue")
 
 
+def product_line_sales_monthly(items: DataFrame) -> DataFrame:
+    """Per calendar month of the order line and product: lines sold, those sold as the
+    lead product and as an add-on, revenue and margin of the lines. Unlike the
+    lead-product view of sales, a product's cross-sold units count here too.
+
+    One aggregation over the lines, combined before the shuffle; line ids are unique,
+    so rows are counted.
+    """
+    lead = F.col("is_primary_item") == 1
+    return (items.groupBy(F.year(TS).alias("yr"), F.month(TS).alias("mo"), "product_id")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(lead).alias("lead_lines"),
+                 F.count_if(~lead).alias("add_on_lines"),
+                 F.sum(PRICE).alias("revenue"),
+                 F.sum(F.col(PRICE) - F.col(COGS)).alias("margin")))
+
+
 def monthly_product_sales(orders: DataFrame) -> DataFrame:
     """Per calendar month and lead product, over the whole history: orders, revenue, margin."""
     return sales(orders, by=[F.year(TS).alias("yr"), F.month(TS).alias("mo"), LEAD_PRODUCT])

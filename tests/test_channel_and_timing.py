@@ -112,3 +112,19 @@ def test_order_basket_monthly(spark):
 def test_order_basket_monthly_without_lines(spark):
     _, _, o, i, _ = fx.build(spark, sessions=SESSIONS, orders=fx.ORDERS[:1], lines=[])
     check(sales.order_basket_monthly(o, i), [(2012, 3, 1, 0, 0.0, 50.0, 0, 0.0, Decimal("0.00"))])
+
+
+def test_product_line_sales_monthly(spark):
+    lines = fx.ORDER_LINES + [(99, 2, 0)]                      # line of an unknown order
+    _, _, _, i, _ = fx.build(spark, sessions=SESSIONS, lines=lines)
+    # Lines carry their order's time (2012-01-01 for the unknown order), 10.00 and 4.00 each.
+    check(sales.product_line_sales_monthly(i), [
+        (2012, 1, 2, 1, 0, 1, Decimal("10.00"), Decimal("6.00")),
+        (2012, 3, 1, 1, 1, 0, Decimal("10.00"), Decimal("6.00")),
+        (2012, 5, 1, 1, 1, 0, Decimal("10.00"), Decimal("6.00")),
+        (2012, 8, 1, 1, 1, 0, Decimal("10.00"), Decimal("6.00")),
+        (2013, 1, 1, 4, 1, 3, Decimal("40.00"), Decimal("24.00")),
+        (2013, 1, 2, 1, 1, 0, Decimal("10.00"), Decimal("6.00")),
+        (2013, 1, 3, 1, 0, 1, Decimal("10.00"), Decimal("6.00")),
+        (2013, 1, 5, 1, 0, 1, Decimal("10.00"), Decimal("6.00")),
+    ])
