@@ -40,16 +40,30 @@ def key_status(raw: DataFrame, table: str) -> DataFrame:
                     (~F.col("_row").eqNullSafe(F.col("_max_row"))).alias("_conflict")))
 
 
-def split(raw: DataFrame, status: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) of raw ``table`` given its :func:`key_status`."""
+def split(raw: DataFrame, status: DataFrame, table: str,
+          rejected_keys: int | None = None,
+          broadcast_limit: int = 200_000) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) of raw ``table`` given its :func:`key_status`.
+
+    Quarantined rows are found by joining the raw rows to the rejected keys. When the
+    caller has counted those keys (``rejected_keys``), no more than ``broadcast_limit``
+    of them are broadcast, so the raw rows are filtered where they are read instead of
+    being shuffled; none at all skips the join. Above the limit, or uncounted, the join
+    is left to the planner (a sort-merge join whose skewed keys adaptive execution
+    splits).
+    """
     key = KEYS[table]
     clean = (status.where(~F.col("_conflict") & F.col("_all_valid"))
              .select("_row.*"))
     rejected = (status.where(F.col("_conflict") | ~F.col("_all_valid"))
                 .select(key, F.when(F.col("_conflict"), "conflicting_rows")
                         .otherwise("invalid_row").alias("reason")))
-    quarantine = (raw.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
-                  .unionByName(raw.join(rejected, key, "inner").select(*raw.columns, "reason")))
+    quarantine = raw.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
+    if rejected_keys != 0:
+        if rejected_keys is not None and rejected_keys <= broadcast_limit:
+            rejected = F.broadcast(rejected)
+        quarantine = quarantine.unionByName(
+            raw.join(rejected, key, "inner").select(*raw.columns, "reason"))
     return clean, quarantine
 
 
@@ -63,19 +77,24 @@ def validate(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return split(raw, key_status(raw, table), table)
 
 
-def load_table(spark: SparkSession, table: str, source: str, out_dir: str) -> DataFrame:
+def load_table(spark: SparkSession, table: str, source: str, out_dir: str,
+               broadcast_limit: int = 200_000) -> DataFrame:
     """Validate raw ``table`` read from ``source``; write ``<out_dir>/clean`` and
     ``<out_dir>/quarantine`` as Parquet and return the clean table read back.
 
     The per-key status feeds both writes, so it is kept (memory, then local disk)
     between them; lost blocks are recomputed from the raw files, since the status is
-    deterministic.
+    deterministic. After the clean write the rejected keys are counted from the kept
+    status, and up to ``broadcast_limit`` of them are broadcast to pick out the
+    quarantined raw rows (see :func:`split`).
     """
     raw = spark.read.schema(SCHEMAS[table]).parquet(source)
     status = key_status(raw, table).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean, quarantine = split(raw, status, table)
+        clean, _ = split(raw, status, table)
         clean.write.mode("errorifexists").parquet(f"{out_dir}/clean")
+        rejected_keys = status.where(F.col("_conflict") | ~F.col("_all_valid")).count()
+        _, quarantine = split(raw, status, table, rejected_keys, broadcast_limit)
         quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     finally:
         status.unpersist()

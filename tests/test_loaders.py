@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 import tempfile
 from decimal import Decimal
 
@@ -70,3 +71,31 @@ def test_load_writes_clean_and_quarantine_tables(spark):
     rows = clean.collect()
     assert [(r.order_id, r.cogs_usd) for r in rows] == [(1, None)]
     assert spark.read.parquet(f"{out}/quarantine").count() == 2
+
+
+def test_quarantine_is_the_same_broadcast_joined_or_not(spark):
+    folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    m = Decimal("9.99")
+    write([(1, T1, 7, 1, m, None), (1, T1, 7, 1, m, None), (2, T2, 7, 2, m, m),
+           (2, T2, 7, 2, m, Decimal("1.00")), (3, T2, 8, 1, m, m), (None, T2, 9, 1, m, m)],
+          "web_orders", f"{folder}/web_orders.parquet")
+    quarantined = []
+    for limit in (200_000, 0):
+        out = tempfile.mkdtemp(prefix="load-", dir="/tmp") + "/run"
+        load_table(spark, "web_orders", f"{folder}/web_orders.parquet", out, broadcast_limit=limit)
+        quarantined.append(Counter((r.order_id, r.reason, r.cogs_usd) for r in
+                                   spark.read.parquet(f"{out}/quarantine").collect()))
+    assert quarantined[0] == quarantined[1] == Counter([
+        (None, "null_key", m), (2, "conflicting_rows", m), (2, "conflicting_rows", Decimal("1.00"))])
+
+
+def test_quarantine_without_rejected_keys_holds_only_null_keys(spark):
+    folder = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    m = Decimal("9.99")
+    write([(1, T1, 7, 1, m, m), (1, T1, 7, 1, m, m), (None, T2, 9, 1, m, m)],
+          "web_orders", f"{folder}/web_orders.parquet")
+    out = tempfile.mkdtemp(prefix="load-", dir="/tmp") + "/run"
+    clean = load_table(spark, "web_orders", f"{folder}/web_orders.parquet", out)
+    assert [r.order_id for r in clean.collect()] == [1]
+    assert [(r.order_id, r.reason) for r in
+            spark.read.parquet(f"{out}/quarantine").collect()] == [(None, "null_key")]
