@@ -25,22 +25,15 @@ def next_view(views: DataFrame, firsts: DataFrame, groups: Sequence[str]) -> Dat
     smallest id above ``anchor_pv``, whatever its URL or time, as ``next_pv`` and
     ``next_url``; both NULL when the visit ends at the anchor.
 
-    A visit's anchors ``a1 < a2 < ...`` are themselves views, so the view after ``ai``
-    lies in ``(ai, ai+1]``. Each view is therefore joined to at most one anchor
-    interval of its visit, and the join never fans out, however many groups a long
-    visit spans. The join is an equi-join on the visit id with a range condition.
+    Anchors are views of the same table, so the view after an anchor is that view's
+    transition (see :func:`view_transitions`). Looking it up is an equi-join on the
+    unique (visit, view id) pair: a long visit's rows spread over all tasks, and no
+    anchor is ever compared with the other views of its visit.
     """
-    by_visit = Window.partitionBy(SID).orderBy("anchor_pv")
-    intervals = (firsts.select(*groups, SID, "anchor_pv")
-                 .withColumn("_upper", F.lead("anchor_pv").over(by_visit)))
-    later = views.select(F.col(SID).alias("_sid"), F.col(PVID).alias("_pv"),
-                         F.col(URL).alias("_url"))
-    cond = ((F.col("_sid") == F.col(SID)) & (F.col("_pv") > F.col("anchor_pv"))
-            & (F.col("_upper").isNull() | (F.col("_pv") <= F.col("_upper"))))
-    hits = (intervals.join(later, cond, "inner")
-            .groupBy(*groups, SID)
-            .agg(F.min("_pv").alias("next_pv"), F.min_by("_url", "_pv").alias("next_url")))
-    return firsts.join(hits, [*groups, SID], "left")
+    steps = view_transitions(views).select(
+        SID, F.col(PVID).alias("anchor_pv"), F.col("to_pv").alias("next_pv"),
+        F.col("to_url").alias("next_url"))
+    return firsts.select(*groups, SID, "anchor_pv").join(steps, [SID, "anchor_pv"], "left")
 
 
 def visit_runs(views: DataFrame, *columns) -> DataFrame:
@@ -61,25 +54,27 @@ def visit_runs(views: DataFrame, *columns) -> DataFrame:
 
 
 def view_transitions(views: DataFrame) -> DataFrame:
-    """Every distinct view with the URL of the next view of its visit.
+    """Every distinct view with the id and URL of the next view of its visit.
 
-    Columns: visit id, view id, ``from_url`` and ``to_url`` (NULL for a visit's last
-    view). A window ordered by view id links the views inside each run (see
-    :func:`visit_runs`); the last view of a run is then linked to the first view of the
-    visit's next run through a per-run summary, so no task ever orders a whole visit.
+    Columns: visit id, view id, ``from_url``, ``to_pv`` and ``to_url`` (both NULL for a
+    visit's last view). A window ordered by view id links the views inside each run
+    (see :func:`visit_runs`); the last view of a run is then linked to the first view of
+    the visit's next run through a per-run summary, so no task ever orders a whole visit.
     """
     runs = visit_runs(views)
     in_run = Window.partitionBy("_run", SID).orderBy(PVID)
-    inner = (runs.withColumn("to_url", F.lead(URL).over(in_run))
-             .where(F.col("to_url").isNotNull()))
+    inner = (runs.withColumn("to_pv", F.lead(PVID).over(in_run))
+             .withColumn("to_url", F.lead(URL).over(in_run))
+             .where(F.col("to_pv").isNotNull()))
     summary = (runs.groupBy("_run", SID)
-               .agg(F.min_by(URL, PVID).alias("_first_url"), F.max(PVID).alias("_last_pv"),
-                    F.max_by(URL, PVID).alias("_last_url")))
+               .agg(F.min(PVID).alias("_first_pv"), F.min_by(URL, PVID).alias("_first_url"),
+                    F.max(PVID).alias("_last_pv"), F.max_by(URL, PVID).alias("_last_url")))
     by_visit = Window.partitionBy(SID).orderBy("_run")
     boundary = summary.select(SID, F.col("_last_pv").alias(PVID), F.col("_last_url").alias(URL),
+                              F.lead("_first_pv").over(by_visit).alias("to_pv"),
                               F.lead("_first_url").over(by_visit).alias("to_url"))
-    return (inner.select(SID, PVID, F.col(URL).alias("from_url"), "to_url")
-            .unionByName(boundary.select(SID, PVID, F.col(URL).alias("from_url"), "to_url")))
+    columns = [SID, PVID, F.col(URL).alias("from_url"), "to_pv", "to_url"]
+    return inner.select(*columns).unionByName(boundary.select(*columns))
 
 
 def views_after_anchors(views: DataFrame, label: Column, labels: Sequence[str]) -> DataFrame:
