@@ -151,12 +151,16 @@ def session_landing_views(sessions: DataFrame, views: DataFrame, start: str = P.
                           end: str = P.TREND_END, cohort: dict = P.PAID_NONBRAND,
                           urls: tuple = (P.HOME, P.LANDER_1)) -> DataFrame:
     """Every distinct view of ``urls`` (entry or not) of the segment visits created in
-    [start, end), with the visit's first view id and distinct view count."""
+    [start, end), with the visit's first view id and distinct view count.
+
+    The views are the streamed side of the join and the one row per visit the buffered
+    side, so a visit with very many such views is never held in memory.
+    """
     visits = distinct_visits(sessions.where(
         in_range(TS, start, end, start_inclusive=True) & segment(**cohort)))
     depth = visits.join(view_profile(views), SID, "inner").select(SID, "first_pv", "total_views")
     landing = views.where(F.col(URL).isin(list(urls))).select(PVID, SID, URL, TS).distinct()
-    return depth.join(landing, SID, "inner").select(SID, "first_pv", "total_views", URL, TS)
+    return landing.join(depth, SID, "inner").select(SID, "first_pv", "total_views", URL, TS)
 
 
 def landing_page_trend(sessions: DataFrame, views: DataFrame, start: str = P.TREND_START,
