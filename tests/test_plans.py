@@ -59,3 +59,14 @@ def test_funnel_reads_only_funnel_pages(spark, small):
 def test_landing_page_test_threshold_is_a_subquery(spark, small):
     plan = plan_of(jobs.landing_page_test(spark, small))
     assert "Subquery" in plan
+
+
+@pytest.mark.parametrize("name", ["session_next_view", "session_next_page", "next_page_paths",
+                                  "next_page_paths_monthly"])
+def test_next_view_is_keyed_on_visit_and_view(spark, small, name):
+    # The view after an anchor is looked up by (visit, view id); no join may pair an
+    # anchor with its visit's views under a range condition.
+    plan = plan_of(getattr(jobs, name)(spark, small))
+    for line in plan.splitlines():
+        if "Join condition" in line and "None" not in line:
+            assert "website_pageview_id" not in line and "_pv" not in line, f"{name}: {line}"
