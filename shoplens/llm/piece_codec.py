@@ -27,7 +27,7 @@ class PieceEncoder:
     """Encodes like the model's own library. Models must be BPE models with byte fallback
     whose pieces have spaces only at their start."""
 
-    def __init__(self, model: bytes, remember: int = 250_000):
+    def __init__(self, model: bytes, remember: int = 800_000):
         import sentencepiece
         from sentencepiece import sentencepiece_model_pb2
 
@@ -47,6 +47,8 @@ class PieceEncoder:
                          if p.type == kinds.BYTE}
         self.end_id = self.library.eos_id()
         self.alphabet = set("".join(self.ids))
+        # Neighbours within some piece; between any others a text can be cut.
+        self.joined = {pair for piece in self.ids for pair in zip(piece, piece[1:])}
         self.pieces = ahocorasick.Automaton()
         for piece in {*self.ids, *self.alphabet}:
             self.pieces.add_word(piece, piece)
@@ -126,19 +128,26 @@ class PieceEncoder:
         """Ids, as 32-bit integers, of a stretch of text that no piece reaches out of."""
         ids = self.words.get(word)
         if ids is None:
-            found: list[int] = []
-            # Characters that no piece has stand alone.
-            for strange, part in self._parts(word):
-                for token in [part] if strange else self.tokens(part):
-                    known = self.ids.get(token)
-                    found += [known] if known is not None else map(self.byte_ids.get, token.encode())
-            ids = np.array(found, "<i4").tobytes()
+            # Words recur more often without the full stop or comma behind them.
+            if 1 < len(word) <= 100 and (word[-2], word[-1]) not in self.joined:
+                ids = self.word(word[:-1]) + self.word(word[-1])
+            else:
+                ids = self._encode_word(word)
             if len(self.words) >= self.remember:
                 self.words.clear()
             if len(word) <= 100:
                 self.words[word] = ids
         return ids
 
+    def _encode_word(self, word: str) -> bytes:
+        found: list[int] = []
+        # Characters that no piece has stand alone.
+        for strange, part in self._parts(word):
+            for token in [part] if strange else self.tokens(part):
+                known = self.ids.get(token)
+                found += [known] if known is not None else map(self.byte_ids.get, token.encode())
+        return np.array(found, "<i4").tobytes()
+
     def _parts(self, word: str):
         if self.alphabet.issuperset(word):
             return [(False, word)]
