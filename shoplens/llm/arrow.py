@@ -40,12 +40,14 @@ def _as_array(values, kind: pa.DataType) -> pa.Array:
 
 
 def worker_object(key: tuple, make: Callable[[], object]):
-    """The object made for ``key`` in this Python worker, kept for its later tasks.
+    """The object made for ``key`` in this Python worker, kept for its later tasks until
+    another key is asked for, so that a worker never holds the objects of two operators.
 
     Functions of this package reach a worker by value, so their module variables do not
     outlive a task; a module of the worker itself does.
     """
     store = sys.modules.setdefault("_shoplens_worker", ModuleType("_shoplens_worker")).__dict__
-    if key not in store:
-        store[key] = make()
-    return store[key]
+    if store.get("key") != key:
+        store.pop("value", None)
+        store.update(value=make(), key=key)
+    return store["value"]

@@ -27,7 +27,7 @@ class PieceEncoder:
     """Encodes like the model's own library. Models must be BPE models with byte fallback
     whose pieces have spaces only at their start."""
 
-    def __init__(self, model: bytes, remember: int = 800_000):
+    def __init__(self, model: bytes, remember: int = 400_000):
         import sentencepiece
         from sentencepiece import sentencepiece_model_pb2
 
