@@ -64,6 +64,7 @@ class WordEncoder(dict):
     def __init__(self, tokenizer, kind: str, limit: int = 200_000):
         super().__init__()
         self.tokenizer, self.kind, self.limit, self.pieces = tokenizer, kind, limit, {}
+        self.merge = tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
@@ -83,7 +84,11 @@ class WordEncoder(dict):
         if ids is None:
             if len(self.pieces) >= 3 * self.limit:
                 self.pieces.clear()
-            encoded = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            if piece.isascii() and piece.isalpha() and piece.islower():
+                # Normalising would leave such a piece as it is.
+                encoded = [token.id for token in self.merge(piece)]
+            else:
+                encoded = self.tokenizer.encode(piece, add_special_tokens=False).ids
             ids = self.pieces[piece] = np.array(encoded, self.kind).tobytes()
         return ids
 
