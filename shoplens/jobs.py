@@ -57,8 +57,10 @@ def key_integrity_report(spark, data_dir):
 
 
 def session_summary(spark, data_dir):
-    """The per-visit fact table."""
-    return facts.session_summary(*_t(spark, data_dir, S, V, O))
+    """Write the per-visit fact table below the work folder and return it."""
+    folder = fresh_dir(spark, "session_summary")
+    facts.session_summary(*_t(spark, data_dir, S, V, O)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 # Traffic ---------------------------------------------------------------------------
@@ -207,7 +209,7 @@ def product_page_views(spark, data_dir):
     return funnels.product_page_views(*_t(spark, data_dir, V))
 
 
-def views_after_product(spark, data_dir):
+def later_pages_by_product(spark, data_dir):
     """Product page views paired with later views of their visit, counted per row."""
     return funnels.views_after_product(*_t(spark, data_dir, V))
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.columns import PVID, SID, URL
-from shoplens.session import work_dir
 
 
 def first_anchors(anchors: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -28,29 +27,30 @@ def next_view(views: DataFrame, firsts: DataFrame, groups: Sequence[str]) -> Dat
     Anchors are views of the same table, so the view after an anchor is that view's
     transition (see :func:`view_transitions`). Looking it up is an equi-join on the
     unique (visit, view id) pair: a long visit's rows spread over all tasks, and no
-    anchor is ever compared with the other views of its visit.
+    anchor is ever compared with the other views of its visit. Only visits with an anchor
+    are linked at all.
     """
-    steps = view_transitions(views).select(
+    visited = views.join(firsts.select(SID).distinct(), SID, "left_semi")
+    steps = view_transitions(visited).select(
         SID, F.col(PVID).alias("anchor_pv"), F.col("to_pv").alias("next_pv"),
         F.col("to_url").alias("next_url"))
     return firsts.select(*groups, SID, "anchor_pv").join(steps, [SID, "anchor_pv"], "left")
 
 
 def visit_runs(views: DataFrame, *columns) -> DataFrame:
-    """Distinct views cut into runs: range partitions over (visit, view id).
+    """Distinct views cut into runs by view id.
 
-    Each row carries ``_run``, its partition index. A visit longer than a partition
-    spans several consecutive runs, so per-visit ordered work can be done per run and
-    stitched together from small per-run summaries. The result is materialised once
-    (reliable checkpoint in the shared work folder): a recomputed range shuffle could
-    draw other range bounds and disagree with the summaries.
+    Each row carries ``_run``, which never decreases with the view id: the id range of all
+    views is cut into equal parts, a few per shuffle partition. A long visit spans many
+    runs, so per-visit ordered work can be done per run and stitched together from small
+    per-run summaries. The run follows from the id alone, so a recomputed task agrees with
+    the others and nothing has to be written in between.
     """
-    work_dir(views.sparkSession)  # makes sure a checkpoint folder is set
-    return (views.select(SID, PVID, URL, *columns)
-            .repartitionByRange(SID, PVID)
-            .distinct()
-            .withColumn("_run", F.spark_partition_id())
-            .checkpoint())
+    parts = 4 * int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    low, high = views.agg(F.min(PVID)).scalar(), views.agg(F.max(PVID)).scalar()
+    run = F.floor((F.col(PVID) - low) / (high - low + 1) * parts).cast("int")
+    return (views.select(SID, PVID, URL, *columns).withColumn("_run", run)
+            .repartition("_run", SID).distinct())
 
 
 def view_transitions(views: DataFrame) -> DataFrame:

@@ -44,20 +44,21 @@ def entry_pages(views: DataFrame, end: str = P.ENTRY_END) -> DataFrame:
 
 
 def _entry_cohort(views: DataFrame, end: str) -> DataFrame:
-    """Visits with a view before ``end`` and their distinct view count over all time.
+    """Visits with a view before ``end``, and whether they have a single view over all time.
 
-    The cutoff selects visits; views are then counted without it, so later views undo a
-    bounce. One aggregation over all views does both, with no join back.
+    The cutoff selects visits; later views still undo a bounce. One aggregation over all
+    views does both, and a visit has one view if its smallest and largest view ids agree.
     """
     return (views.groupBy(SID)
             .agg(F.bool_or(in_range(TS, end=end)).alias("_in_cohort"),
-                 F.count_distinct(PVID).alias("total_pv"))
+                 (F.min(PVID) == F.max(PVID)).alias("bounced"))
             .where(F.col("_in_cohort")))
 
 
 def bounced_sessions(views: DataFrame, end: str = P.ENTRY_END) -> DataFrame:
     """Visits with a view before ``end`` that have exactly one view over their life."""
-    return _entry_cohort(views, end).where(F.col("total_pv") == 1).select(SID, "total_pv")
+    return (_entry_cohort(views, end).where("bounced")
+            .select(SID, F.lit(1).cast("bigint").alias("total_pv")))
 
 
 def bounce_rate(views: DataFrame, end: str = P.ENTRY_END) -> DataFrame:
@@ -65,7 +66,7 @@ def bounce_rate(views: DataFrame, end: str = P.ENTRY_END) -> DataFrame:
     and their share."""
     return (_entry_cohort(views, end)
             .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.count_if(F.col("total_pv") == 1).alias("bounced_sessions"))
+                 F.count_if("bounced").alias("bounced_sessions"))
             .select("sessions", "bounced_sessions",
                     rate("bounced_sessions", "sessions").alias("bounce_rate")))
 
@@ -96,13 +97,14 @@ def lander_threshold(views: DataFrame, url: str = P.LANDER_1) -> Column:
 def _experiment(sessions: DataFrame, views: DataFrame, end: str, cohort: dict,
                 url: str) -> DataFrame:
     """Segment visits created before ``end`` with a view after the test's start: the
-    first such view, its URL, and the visit's distinct view count on both sides."""
+    first such view, its URL, and whether the visit has a single view on both sides."""
     visits = distinct_visits(sessions.where(in_range(TS, end=end) & segment(**cohort)))
     profile = view_profile(views, after=lander_threshold(views, url))
     return (visits.join(profile, SID, "inner")
             .where(F.col("first_pv_after").isNotNull())
             .select(SID, F.col("first_pv_after").alias("first_pv"),
-                    F.col("landing_page_after").alias("landing_page"), "total_views"))
+                    F.col("landing_page_after").alias("landing_page"),
+                    (profile["first_pv"] == F.col("last_pv")).alias("bounced")))
 
 
 def experiment_first_view(sessions: DataFrame, views: DataFrame, end: str = P.EXPERIMENT_END,
@@ -122,7 +124,7 @@ def experiment_bounces(sessions: DataFrame, views: DataFrame, end: str = P.EXPER
                        cohort: dict = P.PAID_NONBRAND, url: str = P.LANDER_1) -> DataFrame:
     """Test visits with exactly one view in total, judged on the whole visit."""
     return (_experiment(sessions, views, end, cohort, url)
-            .where(F.col("total_views") == 1).select(SID, "total_views"))
+            .where("bounced").select(SID, F.lit(1).cast("bigint").alias("total_views")))
 
 
 def landing_page_test(sessions: DataFrame, views: DataFrame, end: str = P.EXPERIMENT_END,
@@ -131,7 +133,7 @@ def landing_page_test(sessions: DataFrame, views: DataFrame, end: str = P.EXPERI
     return (_experiment(sessions, views, end, cohort, url)
             .groupBy("landing_page")
             .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.count_if(F.col("total_views") == 1).alias("bounced_sessions"))
+                 F.count_if("bounced").alias("bounced_sessions"))
             .select("landing_page", "sessions", "bounced_sessions",
                     rate("bounced_sessions", "sessions").alias("bounce_rate")))
 

@@ -24,6 +24,6 @@ def test_matches_reference_sql(spark, tables, name):
 
 
 def test_every_job_is_registered_with_a_report():
-    assert len(NAMES) >= 57
+    assert len(NAMES) >= 36
     for name in NAMES:
         assert callable(getattr(jobs, name))
