@@ -89,7 +89,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, batch: int
     model = initial_model(texts, toxic, random)
     squares = [np.full_like(x, 1e-2) for x in (model.words, *model.filters, model.weights)]
     square_bias = 1e-2
-    for _ in range(epochs):
+    for _ in range(epochs if texts else 0):
         for chosen in np.array_split(random.permutation(len(texts)), -(-len(texts) // batch)):
             pooled = np.zeros((len(chosen), len(model.weights)), np.float32)
             found = np.zeros((len(chosen), len(model.weights), max(WIDTHS)), np.int64)
