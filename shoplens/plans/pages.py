@@ -192,7 +192,7 @@ def landing_page_weekly_bounce(sessions: DataFrame, views: DataFrame) -> DataFra
     profile = visits.join(view_profile(views), SID, "inner")
     return (profile.groupBy(week_start(TS).alias("week_start"), "landing_page")
             .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.count_if(F.col("total_views") == 1).alias("bounced_sessions"))
+                 F.count_if(F.col("first_pv") == F.col("last_pv")).alias("bounced_sessions"))
             .withColumn("bounce_rate", rate("bounced_sessions", "sessions")))
 
 
@@ -215,4 +215,4 @@ def exit_pages(views: DataFrame) -> DataFrame:
     return (view_profile(views)
             .groupBy("exit_page")
             .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.count_if(F.col("total_views") == 1).alias("single_view_sessions")))
+                 F.count_if(F.col("first_pv") == F.col("last_pv")).alias("single_view_sessions")))
