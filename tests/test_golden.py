@@ -160,3 +160,32 @@ def test_untimed_views_are_ignored_by_first_seen(spark):
     views = [(i, None if i == 23504 else t, s, u) for i, t, s, u in fx.PAGEVIEWS]
     _, v, *_ = fx.build(spark, pageviews=views)
     check(pages.lander_first_seen(v), [(T(2012, 6, 24), 23507)])
+
+
+# Per-visit tables -------------------------------------------------------------------
+
+def test_bounced_sessions_have_one_view_over_their_whole_life(t):
+    check(pages.bounced_sessions(t[1]), [(2, 1), (3, 1)])
+
+
+def test_experiment_tables_start_after_the_first_test_view(t):
+    s, v, *_ = t
+    check(pages.experiment_first_view(s, v), [(6, 23505), (7, 23506), (8, 23508)])
+    check(pages.experiment_landing_page(s, v),
+          [(6, "/products"), (7, "/home"), (8, "/lander-1")])
+    check(pages.experiment_bounces(s, v), [(8, 1)])
+
+
+def test_next_views_follow_the_first_anchor_of_each_period(t):
+    check(paths.session_next_view(t[1]), [("A.Pre_Product_2", 12, 23520),
+                                          ("B.Post_Product_2", 12, 23521),
+                                          ("B.Post_Product_2", 13, None)])
+    check(paths.session_next_page(t[1]), [("A.Pre_Product_2", 12, "/products"),
+                                          ("B.Post_Product_2", 12, "/the-forever-love-bear"),
+                                          ("B.Post_Product_2", 13, None)])
+
+
+def test_exit_pages_and_single_view_visits(t):
+    check(pages.exit_pages(t[1]),
+          [("/billing", 2, 0), ("/home", 1, 1), ("/products", 4, 1), ("/lander-1", 2, 1),
+           ("/thank-you-for-your-order", 2, 0), ("/billing-2", 1, 0)])
