@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import facts, funnels, pages, paths, sales, traffic
+from shoplens.plans import facts, funnels, pages, paths, propensity, sales, traffic, users
 from shoplens.session import fresh_dir
 from shoplens.sources import read_table, table_path
 from shoplens.sources.loaders import load_table
@@ -22,6 +22,7 @@ def _t(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 S, V, O, I, PR = "website_sessions", "website_pageviews", "web_orders", "order_items", "products"
+U, R = "session_users", "order_item_refunds"
 
 
 # Loading ---------------------------------------------------------------------------
@@ -252,6 +253,10 @@ def session_click_paths(spark, data_dir):
     return paths.session_click_paths(*_t(spark, data_dir, V))
 
 
+def click_path_segments(spark, data_dir):
+    return paths.click_path_segments(*_t(spark, data_dir, V))
+
+
 def page_transition_counts(spark, data_dir):
     return paths.page_transition_counts(*_t(spark, data_dir, V))
 
@@ -326,3 +331,36 @@ def session_funnel_stream(spark, data_dir):
     out = fresh_dir(spark, "session_funnel_stream")
     streams.VISIT_FUNNEL_FLAGS.run(spark, table_path(data_dir, V), out)
     return streams.VISIT_FUNNEL_FLAGS.result(spark, out)
+
+
+def product_refund_rates(spark, data_dir):
+    return sales.product_refund_rates(*_t(spark, data_dir, I, R))
+
+
+def order_reconciliation(spark, data_dir):
+    """Reconcile orders; refunds of unknown lines are written below the work folder."""
+    orders, items, refunds, views = _t(spark, data_dir, O, I, R, V)
+    sales.stray_refunds(items, refunds).write.parquet(fresh_dir(spark, "stray_refunds"))
+    return sales.order_reconciliation(orders, items, refunds, views)
+
+
+# Users -----------------------------------------------------------------------------
+
+def repeat_visit_conversion(spark, data_dir):
+    return users.repeat_visit_conversion(*_t(spark, data_dir, S, U, O))
+
+
+def acquisition_cohorts(spark, data_dir):
+    return users.acquisition_cohorts(*_t(spark, data_dir, S, U, O))
+
+
+def channel_attribution(spark, data_dir):
+    return users.channel_attribution(*_t(spark, data_dir, S, U, O))
+
+
+def abandoned_carts(spark, data_dir):
+    return users.abandoned_carts(*_t(spark, data_dir, V, O, U))
+
+
+def purchase_propensity(spark, data_dir):
+    return propensity.purchase_propensity(*_t(spark, data_dir, S, V, O))

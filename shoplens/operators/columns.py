@@ -8,3 +8,6 @@ ORDER = "order_id"
 LEAD_PRODUCT = "primary_product_id"
 PRICE = "price_usd"
 COGS = "cogs_usd"
+USER = "user_id"
+ITEM = "order_item_id"
+REFUND = "refund_amount_usd"

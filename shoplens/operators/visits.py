@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.columns import LEAD_PRODUCT, ORDER, PRICE, PVID, SID, URL
+from shoplens.operators.columns import LEAD_PRODUCT, ORDER, PRICE, PVID, SID, URL, USER
 
 
 def segment(**values: str) -> Column:
@@ -34,6 +34,22 @@ def distinct_visits(sessions: DataFrame, *columns: str) -> DataFrame:
     return sessions.select(SID, *columns).dropDuplicates([SID])
 
 
+def visit_users(users: DataFrame) -> DataFrame:
+    """One row per visit whose user is known: ``user_id``."""
+    return users.where(F.col(USER).isNotNull()).select(SID, USER).dropDuplicates([SID])
+
+
+def join_views(views: DataFrame, per_visit: DataFrame, spread: int = 16) -> DataFrame:
+    """``views`` joined to the one row that ``per_visit`` has for their visit.
+
+    A visit's views are spread over ``spread`` join keys and its row is repeated for each,
+    so a visit that holds a large share of all views does not end up in one task.
+    """
+    parts = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    return (views.withColumn("_part", F.pmod(F.hash(PVID), F.lit(spread)))
+            .join(per_visit.withColumn("_part", parts), [SID, "_part"]).drop("_part"))
+
+
 def view_profile(views: DataFrame, after: Column | None = None) -> DataFrame:
     """One row per visit that has views, over all of its views at any time.
 

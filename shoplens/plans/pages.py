@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import in_range, per_unit, rate, week_start
 from shoplens.operators.columns import PVID, SID, TS, URL
 from shoplens.operators.conversion import conversion
-from shoplens.operators.visits import distinct_visits, segment, view_profile
+from shoplens.operators.visits import distinct_visits, join_views, segment, view_profile
 from shoplens.plans import params as P
 
 
@@ -153,16 +153,12 @@ def session_landing_views(sessions: DataFrame, views: DataFrame, start: str = P.
                           end: str = P.TREND_END, cohort: dict = P.PAID_NONBRAND,
                           urls: tuple = (P.HOME, P.LANDER_1)) -> DataFrame:
     """Every distinct view of ``urls`` (entry or not) of the segment visits created in
-    [start, end), with the visit's first view id and distinct view count.
-
-    The views are the streamed side of the join and the one row per visit the buffered
-    side, so a visit with very many such views is never held in memory.
-    """
+    [start, end), with the visit's first view id and distinct view count."""
     visits = distinct_visits(sessions.where(
         in_range(TS, start, end, start_inclusive=True) & segment(**cohort)))
     depth = visits.join(view_profile(views), SID, "inner").select(SID, "first_pv", "total_views")
     landing = views.where(F.col(URL).isin(list(urls))).select(PVID, SID, URL, TS).distinct()
-    return landing.join(depth, SID, "inner").select(SID, "first_pv", "total_views", URL, TS)
+    return join_views(landing, depth).select(SID, "first_pv", "total_views", URL, TS)
 
 
 def landing_page_trend(sessions: DataFrame, views: DataFrame, start: str = P.TREND_START,
@@ -171,12 +167,17 @@ def landing_page_trend(sessions: DataFrame, views: DataFrame, start: str = P.TRE
     """Per week of the view: pooled bounce rate of the visits with a ``home`` or
     ``lander`` view that week, and visits that viewed each. A visit can count in both
     columns and in two weeks; views without a time form one NULL week."""
-    rows = session_landing_views(sessions, views, start, end, cohort, (home, lander))
-    per_visit = (rows.groupBy(week_start(TS).alias("_week"), SID)
-                 .agg(F.min(F.to_date(TS)).alias("_day"),
-                      F.bool_or(F.col("total_views") == 1).alias("_bounced"),
-                      F.bool_or(F.col(URL) == home).alias("_home"),
-                      F.bool_or(F.col(URL) == lander).alias("_lander")))
+    visits = distinct_visits(sessions.where(
+        in_range(TS, start, end, start_inclusive=True) & segment(**cohort)))
+    bounced = view_profile(views).select(
+        SID, (F.col("first_pv") == F.col("last_pv")).alias("_bounced"))
+    # Reduced to one row per visit and week before the join, however many views a visit has.
+    weekly = (views.where(F.col(URL).isin(home, lander))
+              .groupBy(SID, week_start(TS).alias("_week"))
+              .agg(F.min(F.to_date(TS)).alias("_day"),
+                   F.bool_or(F.col(URL) == home).alias("_home"),
+                   F.bool_or(F.col(URL) == lander).alias("_lander")))
+    per_visit = weekly.join(visits, SID).join(bounced, SID)
     return (per_visit.groupBy("_week")
             .agg(F.min("_day").alias("start_of_week"),
                  rate(F.count_if("_bounced"), F.count(F.lit(1))).alias("bounce_rate"),

@@ -49,3 +49,4 @@ MONTHLY_SALES_END = "2013-01-04"
 LAUNCH_START, LAUNCH_END = "2012-04-01", "2013-04-05"
 PATHS_START, PATHS_CUTOVER, PATHS_END = "2012-10-06", "2013-01-06", "2013-04-06"
 PRODUCT_FUNNEL_START, PRODUCT_FUNNEL_END = "2013-01-06", "2013-04-10"
+PROPENSITY_CUTOVER = "2014-01-01"

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import at, in_range, rate
 from shoplens.operators.columns import PVID, SID, TS, URL
-from shoplens.operators.paths import click_paths, first_anchors, next_view, view_transitions
+from shoplens.operators.paths import (
+    click_paths,
+    first_anchors,
+    next_view,
+    path_segments,
+    view_transitions,
+)
 from shoplens.plans import params as P
 
 
@@ -70,6 +76,12 @@ def session_click_paths(views: DataFrame) -> DataFrame:
     return click_paths(views)
 
 
+def click_path_segments(views: DataFrame, size: int = 1000) -> DataFrame:
+    """Click paths cut into rows of at most ``size`` views, so that a crawler's visit does
+    not become one huge row. Segments in order give the whole path."""
+    return path_segments(views, size)
+
+
 def page_transition_counts(views: DataFrame) -> DataFrame:
     """Per (from_url, to_url), including exits (to_url NULL): view pairs and visits."""
     return (view_transitions(views)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import in_range, per_unit, rate
-from shoplens.operators.columns import COGS, LEAD_PRODUCT, ORDER, PRICE, SID, TS, URL
+from shoplens.operators.columns import COGS, ITEM, LEAD_PRODUCT, ORDER, PRICE, REFUND, SID, TS, URL
 from shoplens.operators.conversion import conversion
 from shoplens.operators.sales import cross_sell, sales
 from shoplens.operators.visits import distinct_visits
@@ -142,3 +142,49 @@ def cross_sell_by_quarter(orders: DataFrame, items: DataFrame,
     add-on, and orders holding each product as an add-on."""
     lead = _lead(orders, F.year(TS).alias("yr"), F.quarter(TS).alias("qtr"))
     return cross_sell(lead, items, products, by=["yr", "qtr", "product"])
+
+
+def _refunded_items(items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Order lines with ``refunded``, the sum of their refunds (NULL if there is none)."""
+    per_item = refunds.groupBy(ITEM).agg(F.sum(REFUND).alias("refunded"))
+    return items.join(per_item, ITEM, "left")
+
+
+def product_refund_rates(items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per month of sale and product: lines sold, lines with a refund, their share and the
+    money paid back. Refunds count in the month of the sale."""
+    refunded = F.coalesce(F.sum("refunded"), F.lit(0)).cast("decimal(22,2)")
+    return (_refunded_items(items, refunds)
+            .groupBy(F.year(TS).alias("yr"), F.month(TS).alias("mo"), "product_id")
+            .agg(F.count(ITEM).alias("items_sold"), F.count("refunded").alias("items_refunded"),
+                 refunded.alias("refunded"))
+            .select("yr", "mo", "product_id", "items_sold", "items_refunded",
+                    rate("items_refunded", "items_sold").alias("refund_rt"), "refunded"))
+
+
+def order_reconciliation(orders: DataFrame, items: DataFrame, refunds: DataFrame,
+                         views: DataFrame) -> DataFrame:
+    """Per order found among the orders or the order lines: the charge, its lines' total, the
+    gap between them, refunds, and whether the visit saw the thank-you page.
+
+    Refunds of unknown lines are in no row; see :func:`stray_refunds`.
+    """
+    lines = (_refunded_items(items, refunds).groupBy(ORDER)
+             .agg(F.count(ITEM).alias("order_lines"), F.sum(PRICE).alias("lines_total"),
+                  F.sum("refunded").alias("refunded")))
+    thanked = (views.where(F.col(URL) == P.THANK_YOU).select(SID).distinct()
+               .withColumn("_thanked", F.lit(True)))
+    charges = (orders.join(thanked, SID, "left")
+               .select(ORDER, F.col(PRICE).alias("charged"),
+                       F.coalesce("_thanked", F.lit(False)).alias("confirmed")))
+    total, refunded = [F.coalesce(c, F.lit(0)).cast("decimal(22,2)")
+                       for c in ("lines_total", "refunded")]
+    return charges.join(lines, ORDER, "full").select(
+        ORDER, "charged", F.coalesce("order_lines", F.lit(0)).alias("order_lines"),
+        total.alias("lines_total"), (F.col("charged") - total).alias("price_gap"),
+        refunded.alias("refunded"), "confirmed")
+
+
+def stray_refunds(items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Refunds whose order line is unknown, unchanged."""
+    return refunds.join(items.select(ITEM), ITEM, "left_anti").select(*refunds.columns)

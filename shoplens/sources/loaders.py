@@ -7,9 +7,9 @@ differ in any column is not guessed at: all of its rows are quarantined.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplens.sources.schemas import KEYS, REQUIRED, SCHEMAS
 
@@ -23,79 +23,56 @@ def _row_is_valid(table: str) -> Column:
     return valid
 
 
-def key_status(raw: DataFrame, table: str) -> DataFrame:
-    """One row per non-NULL key of raw ``table``: ``_row`` (its smallest whole row),
-    ``_conflict`` (its rows are not all identical) and ``_all_valid``."""
+def judge_keys(raw: DataFrame, table: str) -> DataFrame:
+    """One row per non-NULL key of raw ``table``: its smallest whole row, and ``outcome``
+    (``clean``, ``conflicting_rows`` or ``invalid_row``)."""
     key = KEYS[table]
     # A key's rows are all identical exactly when its smallest and largest whole row
     # are equal (NULL fields compared as values). Both are combined map-side, so one
     # shuffle of at most one row per key and task decides every key, however often a
     # row is repeated.
     row = F.struct(*raw.columns)
+    outcome = (F.when(~F.col("_row").eqNullSafe(F.col("_max_row")), "conflicting_rows")
+               .when(F.col("_all_valid"), "clean").otherwise("invalid_row"))
     return (raw.where(F.col(key).isNotNull())
             .groupBy(key)
             .agg(F.min(row).alias("_row"), F.max(row).alias("_max_row"),
                  F.bool_and(_row_is_valid(table)).alias("_all_valid"))
-            .select(key, "_row", "_all_valid",
-                    (~F.col("_row").eqNullSafe(F.col("_max_row"))).alias("_conflict")))
+            .select("_row.*", outcome.alias("outcome")))
 
 
-def split(raw: DataFrame, status: DataFrame, table: str,
-          rejected_keys: int | None = None,
-          broadcast_limit: int = 200_000) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) of raw ``table`` given its :func:`key_status`.
+def split(raw: DataFrame, judged: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) of raw ``table`` given its :func:`judge_keys`.
 
-    Quarantined rows are found by joining the raw rows to the rejected keys. When the
-    caller has counted those keys (``rejected_keys``), no more than ``broadcast_limit``
-    of them are broadcast, so the raw rows are filtered where they are read instead of
-    being shuffled; none at all skips the join. Above the limit, or uncounted, the join
-    is left to the planner (a sort-merge join whose skewed keys adaptive execution
-    splits).
+    clean: one row per key whose rows are all identical and valid, values unchanged.
+    quarantine: the raw rows with a NULL key, and all raw rows of a key that has an
+    invalid row or rows that differ, with a ``reason``.
     """
     key = KEYS[table]
-    clean = (status.where(~F.col("_conflict") & F.col("_all_valid"))
-             .select("_row.*"))
-    rejected = (status.where(F.col("_conflict") | ~F.col("_all_valid"))
-                .select(key, F.when(F.col("_conflict"), "conflicting_rows")
-                        .otherwise("invalid_row").alias("reason")))
-    quarantine = raw.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
-    if rejected_keys != 0:
-        if rejected_keys is not None and rejected_keys <= broadcast_limit:
-            rejected = F.broadcast(rejected)
-        quarantine = quarantine.unionByName(
-            raw.join(rejected, key, "inner").select(*raw.columns, "reason"))
-    return clean, quarantine
+    clean = judged.where(F.col("outcome") == "clean").drop("outcome")
+    rejected = (judged.where(F.col("outcome").isin("conflicting_rows", "invalid_row"))
+                .select(key, F.col("outcome").alias("reason")))
+    nameless = raw.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
+    return clean, nameless.unionByName(
+        raw.join(rejected, key).select(*raw.columns, "reason"))
 
 
 def validate(raw: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows of ``table`` into (clean, quarantine).
-
-    clean: one row per key whose rows are all identical and valid, values unchanged.
-    quarantine: the raw rows with a NULL key, and all raw rows of a key that has an
-    invalid row or rows that differ, with a ``reason``.
-    """
-    return split(raw, key_status(raw, table), table)
+    """Split raw rows of ``table`` into (clean, quarantine); see :func:`split`."""
+    return split(raw, judge_keys(raw, table), table)
 
 
-def load_table(spark: SparkSession, table: str, source: str, out_dir: str,
-               broadcast_limit: int = 200_000) -> DataFrame:
-    """Validate raw ``table`` read from ``source``; write ``<out_dir>/clean`` and
-    ``<out_dir>/quarantine`` as Parquet and return the clean table read back.
+def load_table(spark: SparkSession, table: str, source: str, out_dir: str) -> DataFrame:
+    """Validate raw ``table`` read from ``source`` and return its clean rows.
 
-    The per-key status feeds both writes, so it is kept (memory, then local disk)
-    between them; lost blocks are recomputed from the raw files, since the status is
-    deterministic. After the clean write the rejected keys are counted from the kept
-    status, and up to ``broadcast_limit`` of them are broadcast to pick out the
-    quarantined raw rows (see :func:`split`).
+    Writes one row per key to ``<out_dir>/keys``, in a folder per outcome, then the
+    quarantined raw rows to ``<out_dir>/quarantine``. The rejected keys are read back from
+    their own folders, so Spark knows their size and joins them accordingly.
     """
     raw = spark.read.schema(SCHEMAS[table]).parquet(source)
-    status = key_status(raw, table).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, _ = split(raw, status, table)
-        clean.write.mode("errorifexists").parquet(f"{out_dir}/clean")
-        rejected_keys = status.where(F.col("_conflict") | ~F.col("_all_valid")).count()
-        _, quarantine = split(raw, status, table, rejected_keys, broadcast_limit)
-        quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    finally:
-        status.unpersist()
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{out_dir}/clean")
+    judge_keys(raw, table).write.partitionBy("outcome").parquet(f"{out_dir}/keys")
+    schema = StructType([*SCHEMAS[table].fields, StructField("outcome", StringType())])
+    judged = spark.read.schema(schema).parquet(f"{out_dir}/keys")
+    clean, quarantine = split(raw, judged, table)
+    quarantine.write.parquet(f"{out_dir}/quarantine")
+    return clean

@@ -57,12 +57,26 @@ PRODUCTS = StructType([
     StructField("product_name", StringType()),
 ])
 
+SESSION_USERS = StructType([
+    StructField("website_session_id", LongType()),
+    StructField("user_id", LongType()),
+])
+
+ORDER_ITEM_REFUNDS = StructType([
+    StructField("order_item_refund_id", LongType()),
+    StructField("created_at", TimestampNTZType()),
+    StructField("order_item_id", LongType()),
+    StructField("refund_amount_usd", MONEY),
+])
+
 SCHEMAS = {
     "website_sessions": WEBSITE_SESSIONS,
     "website_pageviews": WEBSITE_PAGEVIEWS,
     "web_orders": WEB_ORDERS,
     "order_items": ORDER_ITEMS,
     "products": PRODUCTS,
+    "session_users": SESSION_USERS,
+    "order_item_refunds": ORDER_ITEM_REFUNDS,
 }
 
 # The key of each table: its first column.
@@ -76,4 +90,6 @@ REQUIRED = {
                    "price_usd"],
     "order_items": [f.name for f in ORDER_ITEMS.fields],
     "products": ["product_id", "created_at", "product_name"],
+    "session_users": ["website_session_id"],
+    "order_item_refunds": [f.name for f in ORDER_ITEM_REFUNDS.fields],
 }

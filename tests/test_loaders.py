@@ -80,11 +80,16 @@ def test_quarantine_is_the_same_broadcast_joined_or_not(spark):
            (2, T2, 7, 2, m, Decimal("1.00")), (3, T2, 8, 1, m, m), (None, T2, 9, 1, m, m)],
           "web_orders", f"{folder}/web_orders.parquet")
     quarantined = []
-    for limit in (200_000, 0):
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for limit in ("10m", "-1"):
+        for name in limits:
+            spark.conf.set(name, limit)
         out = tempfile.mkdtemp(prefix="load-", dir="/tmp") + "/run"
-        load_table(spark, "web_orders", f"{folder}/web_orders.parquet", out, broadcast_limit=limit)
+        load_table(spark, "web_orders", f"{folder}/web_orders.parquet", out)
         quarantined.append(Counter((r.order_id, r.reason, r.cogs_usd) for r in
                                    spark.read.parquet(f"{out}/quarantine").collect()))
+    for name in limits:
+        spark.conf.unset(name)
     assert quarantined[0] == quarantined[1] == Counter([
         (None, "null_key", m), (2, "conflicting_rows", m), (2, "conflicting_rows", Decimal("1.00"))])
 
