@@ -14,8 +14,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its label, until nothing changes. Labels are checkpointed between steps, so a step's
     plan never includes the ones before it.
     """
-    both = (edges.select("a", "b").union(edges.select("b", "a"))
-            .where("a <> b").distinct().checkpoint())
+    # Turned around row by row: a union would compute the edges twice.
+    both = (edges.where("a <> b")
+            .selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+            .distinct().checkpoint())
     labels = (both.groupBy(F.col("a").alias("node"))
               .agg(F.least(F.min("b"), F.col("a")).alias("component")).checkpoint())
     while True:
