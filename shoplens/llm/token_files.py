@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,14 +58,21 @@ class WordEncoder(dict):
     """Ids of each white-space-delimited word, as bytes, remembered up to ``limit`` words.
 
     For tokenizers that split at white space and drop it, a text's ids are those of its
-    words in order. New words go through the tokenizer; plain ones in the pieces that its
-    pattern cuts anyway, which recur more often than whole words.
+    words in order. They must also cut letters off closing punctuation and normalise Latin
+    letters one by one. Most new words then need no more than a lookup of their letters'
+    normal forms and the merging itself; all others go through the whole tokenizer.
     """
 
     def __init__(self, tokenizer, kind: str, limit: int = 200_000):
         super().__init__()
-        self.tokenizer, self.kind, self.limit, self.pieces = tokenizer, kind, limit, {}
+        self.tokenizer, self.limit, self.pieces = tokenizer, limit, {}
+        self.code = "H" if kind == "<u2" else "I"
         self.merge = tokenizer.model.tokenize
+        self.letters = {c: self._normal(chr(c)) for c in range(256) if chr(c).isalpha()}
+
+    def _normal(self, letter: str) -> str:
+        normal = self.tokenizer.normalizer.normalize_str(letter)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
@@ -74,23 +82,20 @@ class WordEncoder(dict):
 
     def _ids(self, word: str) -> bytes:
         body = word.rstrip(".,:;!?")
-        # Letters before closing punctuation are always a piece of their own.
-        if body and len(body) < len(word) and body.isalpha() and max(body) < "ɐ":
-            return self._piece(body) + self._piece(word[len(body):])
-        return self._piece(word)
-
-    def _piece(self, piece: str) -> bytes:
+        if not body.isalpha() or not body.isascii() and max(body) > "ÿ":
+            return self._encode(word)
+        piece = body.translate(self.letters)
         ids = self.pieces.get(piece)
         if ids is None:
             if len(self.pieces) >= 3 * self.limit:
                 self.pieces.clear()
-            if piece.isascii() and piece.isalpha() and piece.islower():
-                # Normalising would leave such a piece as it is.
-                encoded = [token.id for token in self.merge(piece)]
-            else:
-                encoded = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            ids = self.pieces[piece] = np.array(encoded, self.kind).tobytes()
-        return ids
+            merged = [token.id for token in self.merge(piece)]
+            ids = self.pieces[piece] = array(self.code, merged).tobytes()
+        return ids if len(body) == len(word) else ids + self[word[len(body):].encode()]
+
+    def _encode(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array(self.code, ids).tobytes()
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
