@@ -171,7 +171,7 @@ class PieceEncoder:
 
 
 def encode_documents(docs: DataFrame, model_file: str, schema: str = "ids array<int>, decoded string",
-                     describe: Callable[[list[int], str], tuple] = lambda *both: both) -> DataFrame:
+                     describe: Callable[[np.ndarray, str], tuple] = lambda *both: both) -> DataFrame:
     """Encode every whole ``text`` with an end id and decode the ids again.
 
     Returns ``doc_id`` and what ``describe`` makes of the ids and the decoded text, with
@@ -185,8 +185,9 @@ def encode_documents(docs: DataFrame, model_file: str, schema: str = "ids array<
         encoder = worker_object(("pieces", hash(model)), lambda: PieceEncoder(model))
 
         def one(text: str | None) -> tuple:
-            ids = encoder.encode(text or "").tolist()
-            return describe(ids, encoder.library.decode(ids))
+            # A batch holds millions of ids: as arrays they take a tenth of the memory of lists.
+            ids = encoder.encode(text or "")
+            return describe(ids, encoder.library.decode(ids.tolist()))
 
         def apply(batch):
             rows = [one(text.as_py()) for text in batch.column("text")]

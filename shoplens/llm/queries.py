@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +76,8 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
 
-    def describe(ids: list[int], decoded: str) -> tuple[int, str, str]:
-        return (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+    def describe(ids: np.ndarray, decoded: str) -> tuple[int, str, str]:
+        return (len(ids), hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
                 hashlib.sha256(decoded.encode()).hexdigest())
 
     return piece_codec.encode_documents(
