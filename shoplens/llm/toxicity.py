@@ -3,13 +3,14 @@
 Words are hashed to rows of an embedding table. Filters of several widths slide over the
 text, each keeps its strongest response (max pooling), and a logistic unit weighs them. One
 embedding dimension starts as the word's log-odds of appearing in toxic text, which gives
-the filters something to find from the first step. Part of the examples calibrates the
-scores to the true share of toxic texts and picks, for each language, the threshold above
-which almost no clean text lies.
+the filters something to find from the first step. Models that leave out a part of the
+examples score that part, which calibrates the scores to the true share of toxic texts. Each
+language's threshold weighs missed toxic against lost clean texts among all labelled ones.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,8 @@ BUCKETS = 1 << 17
 DIMENSIONS = 16
 WIDTHS = (1, 2, 3)
 FILTERS = 8
+FOLDS = 4
+LEVELS = 10_000  # scores are counted in steps of 1 / LEVELS to choose thresholds
 
 
 def word_rows(hashes: WordHashes, text: str | None) -> np.ndarray:
@@ -128,14 +131,9 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, batch: int
     return model
 
 
-def calibrate(model: ToxicityModel, pooled: np.ndarray, toxic: np.ndarray, weight: np.ndarray,
-              languages: np.ndarray, clean_share: float) -> None:
-    """Set the model's calibration and thresholds from examples it was not trained on.
-
-    ``weight`` undoes the sampling of the classes. A language's threshold is at least 0.5 and
-    above ``clean_share`` of its clean examples; languages without any use all of them.
-    """
-    raw = pooled @ model.weights + model.bias
+def calibrate(model: ToxicityModel, raw: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> None:
+    """Set the model's calibration from responses to texts not trained on. ``weight`` undoes
+    the sampling of the classes."""
     both = np.array([1.0, 0.0])
     for _ in range(50):
         chance = sigmoid(both[0] * raw + both[1])
@@ -144,30 +142,70 @@ def calibrate(model: ToxicityModel, pooled: np.ndarray, toxic: np.ndarray, weigh
         curve = (inputs * (weight * chance * (1 - chance))) @ inputs.T + 1e-3 * np.eye(2)
         both -= np.clip(np.linalg.solve(curve, slope), -1, 1)
     model.scale, model.shift = map(float, both)
-    clean, score = toxic == 0, sigmoid(model.logit(pooled))
 
-    def limit(rows):
-        return max(0.5, float(np.quantile(score[rows], clean_share))) if rows.any() else 0.5
 
-    model.threshold = limit(clean)
-    model.thresholds = {lang: limit(clean & (languages == lang))
-                        for lang in set(languages[clean].tolist()) if lang is not None}
+def cross_fit(texts: list[np.ndarray], toxic: np.ndarray,
+              weight: np.ndarray) -> tuple[ToxicityModel, np.ndarray]:
+    """A model trained without the first fold of ``texts``, and for every text the score of a
+    model trained without its fold. All models learn from equally many texts and are
+    calibrated on the fold they lack, so that their scores compare."""
+    fold, scores, first = np.arange(len(texts)) % FOLDS, np.zeros(len(texts)), None
+    for k in range(min(FOLDS, len(texts))):
+        out = fold == k
+        model = fit([t for t, o in zip(texts, out) if not o], toxic[~out])
+        responses = model.responses()
+        pooled = np.array([model.pool(responses, t) for t, o in zip(texts, out) if o])
+        calibrate(model, pooled @ model.weights + model.bias, toxic[out], weight[out])
+        scores[out] = sigmoid(model.logit(pooled))
+        first = first or model
+    return first or fit([], toxic), scores
+
+
+def best_threshold(counts: Counter, clean_per_toxic: float) -> float | None:
+    """The score above which texts are best dropped if a missed toxic text weighs as much as
+    ``clean_per_toxic`` lost clean ones; of equally good ones the highest. ``counts`` has the
+    texts per (level, toxic); None unless there are both toxic and clean ones."""
+    levels = sorted({level for level, _ in counts})
+    clean, toxic = (np.array([0] + [counts[level, k] for level in levels]) for k in (0, 1))
+    if not clean.any() or not toxic.any():
+        return None
+    # Entry i: the texts of the first i levels pass.
+    cost = clean_per_toxic * np.cumsum(toxic) + clean.sum() - np.cumsum(clean)
+    passing = int(np.flatnonzero(cost == cost.min())[-1])
+    return (levels[passing - 1] + 0.5 if passing else levels[0] - 0.5) / LEVELS
+
+
+def set_thresholds(model: ToxicityModel, counts: Counter, clean_per_toxic: float) -> None:
+    """Set the thresholds from the number of texts per (language, level, toxic). Languages
+    without toxic or without clean texts use the threshold of all languages together."""
+    every, by_language = Counter(), defaultdict(Counter)
+    for (lang, level, toxic), count in counts.items():
+        every[level, toxic] += count
+        if lang is not None:
+            by_language[lang][level, toxic] += count
+    common = best_threshold(every, clean_per_toxic)
+    model.threshold = 0.5 if common is None else common
+    found = {lang: best_threshold(own, clean_per_toxic) for lang, own in by_language.items()}
+    model.thresholds = {lang: value for lang, value in found.items() if value is not None}
 
 
 def train(docs: DataFrame, labels: DataFrame, documents_per_class: int = 3000,
-          clean_share: float = 0.998) -> ToxicityModel:
+          clean_per_toxic: float = 2) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``, ``lang``) with ``labels`` (``doc_id``,
     ``toxic``); rows with a null label are ignored.
 
-    About ``documents_per_class`` labelled documents of each class are used, all if there are
-    fewer, chosen by a hash of the id; only their word numbers reach the driver.
+    The classifier learns from about ``documents_per_class`` labelled documents of each class,
+    all if there are fewer, chosen by a hash of the id; only their word numbers reach the
+    driver. The thresholds come from all labelled documents, each scored by a model that was
+    not trained on it; a missed toxic one weighs as much as ``clean_per_toxic`` lost clean ones.
     """
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     share = {k: min(1.0, documents_per_class / counts[k]) if counts.get(k) else 1.0 for k in (0, 1)}
     limit = F.when(F.col("toxic") == 1, int(2**31 * share[1])).otherwise(int(2**31 * share[0]))
+    in_sample = F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < limit
     # Bounded by documents_per_class, so it may be broadcast.
-    chosen = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) < limit))
+    chosen = F.broadcast(labels.where(in_sample))
 
     def make():
         hashes = worker_object(("word hashes",), WordHashes)
@@ -181,13 +219,16 @@ def train(docs: DataFrame, labels: DataFrame, documents_per_class: int = 3000,
     sample.sort(key=lambda r: (r["doc_id"], bytes(r["rows"])))
     texts = [np.frombuffer(r["rows"], np.int32) for r in sample]
     toxic = np.array([r["toxic"] for r in sample], float)
-    held = np.arange(len(sample)) % 4 == 0
-    model = fit([t for t, h in zip(texts, held) if not h], toxic[~held])
-    if held.any():
-        responses = model.responses()
-        pooled = np.array([model.pool(responses, t) for t, h in zip(texts, held) if h])
-        calibrate(model, pooled, toxic[held], np.where(toxic[held] == 1, 1 / share[1], 1 / share[0]),
-                  np.array([r["lang"] for r in sample], object)[held], clean_share)
+    model, scores = cross_fit(texts, toxic, np.where(toxic == 1, 1 / share[1], 1 / share[0]))
+    levels = np.rint(LEVELS * scores).astype(int).tolist()
+    counts = Counter((r["lang"], level, r["toxic"]) for r, level in zip(sample, levels))
+    if min(share.values()) < 1:
+        others = docs.select("doc_id", "text", "lang").join(labels.where(~in_sample), "doc_id")
+        scored = score_documents(others, model, "lang", F.col("toxic").cast("int").alias("toxic"))
+        level = F.rint(LEVELS * F.col("score")).cast("int").alias("level")
+        for r in scored.groupBy("lang", level, "toxic").count().collect():
+            counts[r["lang"], r["level"], r["toxic"]] += r["count"]
+    set_thresholds(model, counts, clean_per_toxic)
     return model
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -54,6 +54,30 @@ def test_toxic_words_are_learned_and_empty_texts_scored(spark):
     assert toxicity.score_documents(docs.limit(0), empty, "doc_id").count() == 0
 
 
+def test_toxic_texts_are_dropped_where_their_scores_are_low(spark):
+    rnd, rows, toxic = random.Random(8), [], {}
+    # Made up for the test: "gift" is harmless in "en" and stands in all toxic texts of "de".
+    for i in range(2000):
+        toxic[i] = int(i % 12 == 9 if i % 4 else i % 8 == 0)
+        sign = "gift" if i % 4 == 2 or i % 8 == 0 else "vile insult" if toxic[i] else ""
+        rows.append((i, f"{words(rnd, 40)} {sign}", "en" if i % 4 else "de"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([x for x in toxic.items() if x[0] % 5], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, documents_per_class=1000)
+    scored = toxicity.score_documents(docs, model, "doc_id", "lang")
+    dropped = {r["doc_id"] for r in scored.where(toxicity.is_toxic(model)).collect()}
+    unseen = [i for i, _, lang in rows if lang == "de" and i % 5 == 0]
+    assert sum((i in dropped) == toxic[i] for i in unseen) >= 0.95 * len(unseen)
+
+
+@pytest.mark.parametrize("clean_per_toxic, threshold", [(1, 0.30005), (3, 0.10005)])
+def test_threshold_weighs_missed_toxic_against_lost_clean_texts(clean_per_toxic, threshold):
+    clean, toxic = {1000: 90, 2000: 4, 3000: 4, 9000: 1}, {2000: 3, 4000: 9}
+    counts = Counter({(level, 0): n for level, n in clean.items()} |
+                     {(level, 1): n for level, n in toxic.items()})
+    assert toxicity.best_threshold(counts, clean_per_toxic) == pytest.approx(threshold)
+
+
 def test_archives_give_back_pages_and_revisits(spark):
     pages = [(3, "http://a/b c", "same"), (1, None, "same"), (2, "http://ü", None), (5, "x\r\ny", ""),
              (4, "http://z", "é" * 50_000), (1, None, "same"), (6, "http://z", "other")]
