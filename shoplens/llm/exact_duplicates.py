@@ -50,7 +50,8 @@ def update_index(spark: SparkSession, source: str, schema: StructType, state_dir
                  digest: Callable[[Column], Column] = sha256) -> None:
     """Add the Parquet files of ``source`` that are new since the last call to the index
     in ``state_dir``. ``source`` is a folder of files or one file."""
-    reader = spark.readStream.schema(schema)
+    # By default, new files a week older than the newest one seen would be skipped.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "100000d")
     path = spark._jvm.org.apache.hadoop.fs.Path(source)
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not files.getFileStatus(path).isDirectory():

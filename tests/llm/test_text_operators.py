@@ -3,9 +3,11 @@ made up for the tests: nulls, empty and long texts, ties, repeated rows, clashin
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -196,6 +198,22 @@ def test_exact_copies_even_if_digests_clash(spark, digest_bits):
     assert got == {i: (g[0], len(g), i == g[0]) for g in groups.values() for i in g}
 
 
+def test_copies_in_files_older_than_those_seen_are_found(spark, tmp_path):
+    source, state = tmp_path / "docs", fresh_dir(spark, "copies")
+    month_ago = time.time() - 30 * 86_400
+    for texts in (["a", "b"], ["a", "c"]):
+        seen = set(source.glob("*.parquet"))
+        table(spark, texts).coalesce(1).write.mode("append").parquet(str(source))
+        if seen:
+            for file in set(source.glob("*.parquet")) - seen:
+                os.utime(file, (month_ago, month_ago))
+        docs = spark.read.parquet(str(source))
+        exact_duplicates.update_index(spark, str(source), docs.schema, state)
+    found = exact_duplicates.find_copies(docs, exact_duplicates.read_index(spark, state))
+    assert sorted((r["text_sha256"][:4], r["group_size"]) for r in found.collect()) == sorted(
+        (hashlib.sha256(t.encode()).hexdigest()[:4], n) for t, n in [("a", 2), ("a", 2), ("b", 1), ("c", 1)])
+
+
 def test_benchmark_windows_match_brute_force():
     rnd = random.Random(5)
     for _ in range(300):
