@@ -16,6 +16,13 @@ from shoplens.llm.license_templates import TEMPLATES
 NOTICE = r"(?i)licen[sc]e|copyright|all rights reserved|permission|public domain|redistribution"
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice|unlicense)([.-].*)?$"
 
+# Lines of a comment at the top of a file, and comments whose lines carry no mark.
+COMMENT_LINE = r"^\s*($|//|/?\*|#|--|;|%|<!--|\.\.( |$))"
+COMMENT_BLOCK = r"(?s)^\s*(?:#![^\n]*\n\s*)?(/\*.*?\*/|<!--.*?-->|\"\"\".*?\"\"\"|'''.*?''')"
+OWNER_LINE = r"(?im)^.*(copyright\s+(\(c\)|©|\d)|all rights reserved).*$"
+# How much a passage says about its file: a whole licence file, a whole header, a part.
+WHOLE, HEADER, PART = 0, 1, 2
+
 
 def default_templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(TEMPLATES, "license string, text string")
@@ -24,8 +31,10 @@ def default_templates(spark: SparkSession) -> DataFrame:
 def terms(text: Column) -> Column:
     """Lower-case words and the pairs of neighbours among them, which tell versions apart."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.transform(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                        lambda word, i: F.concat_ws(" ", F.get(words, i), word))
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    # A lambda that looked up neighbours in ``words`` would split the text again for each word.
+    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count),
+                       lambda first, second: F.concat_ws(" ", first, second))
     return F.concat(words, pairs)
 
 
@@ -43,6 +52,8 @@ def _vectors(texts: DataFrame, key: str, weights: DataFrame, unknown: Column) ->
 def match_templates(texts: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
     """The best template for each different ``text``: ``text``, ``license``, ``cosine``; texts
     below ``min_cosine`` are left out. Of equally good templates the first by name wins."""
+    # Long texts are told apart by a digest, so that they don't travel with each of their terms.
+    texts = texts.select("text", F.sha2("text", 256).alias("digest"))
     numbered = templates.select(F.xxhash64("license", "text").alias("template"), "license", "text")
     count = templates.count()
     weights = (numbered.select("template", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
@@ -50,15 +61,26 @@ def match_templates(texts: DataFrame, templates: DataFrame, min_cosine: float) -
                .withColumn("weight", F.col("weight") + 1))
     unknown = F.log(F.lit(1.0 + count)) + 1
     known = _vectors(numbered, "template", weights, unknown).withColumnRenamed("value", "other")
-    cosines = (_vectors(texts, "text", weights, unknown).join(known, "term")
-               .groupBy("text", "template").agg(F.sum(F.col("value") * F.col("other")).alias("cosine"))
+    cosines = (_vectors(texts, "digest", weights, unknown).join(known, "term")
+               .groupBy("digest", "template").agg(F.sum(F.col("value") * F.col("other")).alias("cosine"))
                .where(F.col("cosine") >= min_cosine)
                .join(numbered.select("template", "license"), "template"))
     best = F.min(F.struct((-F.round("cosine", 9)).alias("order"), "license"))
-    return (cosines.groupBy("text").agg(best.alias("best"))
+    return (cosines.groupBy("digest").agg(best.alias("best")).join(texts, "digest")
             .select("text", "best.license", (-F.col("best.order")).alias("cosine")))
 
 
+def header(text: Column) -> Column:
+    """The comment at the top of a file without its marks and the lines that name owners."""
+    lines = F.split(text, r"\R")
+    end = F.array_position(F.transform(lines, lambda line: line.rlike(COMMENT_LINE)), False)
+    marked = F.when(end == 0, text).otherwise(
+        F.array_join(F.slice(lines, 1, F.greatest(end - 1, F.lit(0)).cast("int")), "\n"))
+    block = F.regexp_extract(text, COMMENT_BLOCK, 1)
+    comment = F.when(F.length(block) > F.length(marked), block).otherwise(marked)
+    return F.regexp_replace(F.regexp_replace(comment, OWNER_LINE, ""), r"(?m)^[ \t]*[/*#;%.<!'\"-]+", "")
+
+
 def directory(path: str | Column) -> Column:
     """The directory of a path; empty for files at the top."""
     return F.regexp_replace(path, "/?[^/]*$", "")
@@ -69,8 +91,9 @@ def find_licenses(files: DataFrame, templates: DataFrame | None = None,
     """One row per file: ``path``, ``license``, ``cosine``, ``license_path``, ``inherited``.
 
     ``files`` has ``path`` (separated by ``/``) and ``text``. A file's own licence is that of
-    the line naming a licence that fits a template best; of licence files the whole text is
-    compared too. Without one, the file takes the licence of the licence file in the nearest
+    the template which fits best: of licence files the whole text, else the comment at the top,
+    else one of its paragraphs or any line naming a licence. "All rights reserved" counts only
+    if nothing else fits. Without one, the file takes the licence of the licence file in the nearest
     directory above it. Files without any, and those with a null path or text and nothing to
     inherit, have null in all other columns and ``inherited`` false. Repeated rows stay.
     """
@@ -78,12 +101,22 @@ def find_licenses(files: DataFrame, templates: DataFrame | None = None,
     name = F.element_at(F.split("path", "/"), -1)
     is_license_file = F.coalesce(name.rlike(LICENSE_FILE), F.lit(False))
     lines = F.filter(F.split("text", r"\R"), lambda line: line.rlike(NOTICE))
-    passages = F.when(is_license_file, F.concat(lines, F.array("text"))).otherwise(lines)
-    found = files.select("path", F.explode(F.array_distinct(passages)).alias("text"))
+    top = header(F.col("text"))
+    parts = F.filter(F.split(top, r"\n\s*\n"), lambda part: part.rlike(NOTICE))
+
+    def ranked(texts: Column, rank: int) -> Column:
+        return F.transform(texts, lambda t: F.struct(F.lit(rank).alias("rank"), t.alias("text")))
+
+    passages = F.concat(
+        ranked(F.when(is_license_file, F.array("text")).otherwise(F.array().cast("array<string>")), WHOLE),
+        ranked(F.filter(F.array(top), lambda t: t.rlike(NOTICE)), HEADER),
+        ranked(F.array_distinct(F.concat(lines, parts)), PART))
+    found = files.select("path", F.inline(passages))
     # The same notice stands in very many files: each is compared once.
     matches = match_templates(found.select("text").distinct(), templates, min_cosine)
     own = (found.join(matches, "text").groupBy("path")
-           .agg(F.min(F.struct((-F.col("cosine")).alias("order"), "license")).alias("own")))
+           .agg(F.min(F.struct((F.col("license") == "All-rights-reserved").alias("last"), "rank",
+                               (-F.col("cosine")).alias("order"), "license")).alias("own")))
     known = own.select("path", "own.license", (-F.col("own.order")).alias("cosine"))
     # One licence file speaks for a directory: the first by name that has a licence.
     by_directory = (known.where(name.rlike(LICENSE_FILE)).groupBy(directory("path").alias("above"))

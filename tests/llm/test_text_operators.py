@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import time
 from collections import Counter, defaultdict
 
@@ -17,6 +18,7 @@ from shoplens.llm import (
     decontamination,
     exact_duplicates,
     language_id,
+    license_templates,
     licenses,
     line_runs,
     near_duplicates,
@@ -269,3 +271,22 @@ def test_licences_are_matched_and_inherited_from_the_nearest_directory(spark):
         ("p/LICENSE", "MIT", False), ("p/a/b/x.c", "Apache-2.0", True), ("p/a/LICENSE.txt", "Apache-2.0", False),
         ("p/y.c", "MIT", True), ("p/a/z.c", "GPL-3.0", False), ("q/w.c", None, False), ("None", None, False),
         ("q/w.c", None, False)], key=str)
+
+
+def test_full_licence_texts_and_wrapped_headers_are_found(spark):
+    texts = dict(license_templates.full_texts())
+    gnu = dict(license_templates.gnu_headers())
+    mit = texts["MIT"].split("\n", 3)[3]
+    owner = "Copyright (c) 2020 Jane Doe and contributors. All rights reserved."
+    files, expected = [], {}
+    for name, text in texts.items():
+        files += [(f"{name}/COPYING", f"{owner}\n\n{text}"), (f"{name}/src/a.c", "int x;")]
+        expected |= {f"{name}/COPYING": name, f"{name}/src/a.c": name}
+    for name, text in [*gnu.items(), ("MIT", mit), ("BSD-2-Clause", texts["BSD-2-Clause"].split("\n", 1)[1])]:
+        lines = [owner, "", *textwrap.wrap(text, 70)]
+        for end, comment in [("py", "\n".join(f"# {line}" for line in lines)),
+                             ("c", "/*\n" + "\n".join(lines) + "\n*/")]:
+            files.append((f"wrapped/{name}.{end}", f"{comment}\nx = 1;\n"))
+            expected[f"wrapped/{name}.{end}"] = name
+    found = licenses.find_licenses(spark.createDataFrame(files, "path string, text string"))
+    assert {r["path"]: r["license"] for r in found.collect()} == expected
