@@ -78,10 +78,11 @@ class LanguageFilter:
 
 
 def labelled_sample(docs: DataFrame, documents_per_language: int) -> DataFrame:
-    """About ``documents_per_language`` labelled texts of each language, all if there are
+    """About ``documents_per_language`` different labelled texts of each language, all if there are
     fewer, chosen by a hash of the text."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in
+              labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not counts:
         return labelled.select("lang", "text")
     if len(counts) > 64:
@@ -89,7 +90,7 @@ def labelled_sample(docs: DataFrame, documents_per_language: int) -> DataFrame:
     share = F.create_map(*[F.lit(x) for lang, n in counts.items()
                            for x in (lang, int(2**31 * min(1, documents_per_language / n)))])
     return labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**31)) < share[F.col("lang")]
-                          ).select("lang", "text")
+                          ).select("lang", "text").distinct()
 
 
 def train(docs: DataFrame, documents_per_language: int = 1000, slots_log2: int = 20,

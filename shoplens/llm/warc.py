@@ -32,12 +32,18 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def build_dictionary(pages: DataFrame, records: int = 1000, size: int = 110_000) -> bytes:
-    """A dictionary of about ``size`` bytes from about ``records`` payloads, chosen by a hash
-    of the payload. Samples too small to train on serve as the dictionary themselves."""
-    total = max(1, pages.count())
+def payload_sample(pages: DataFrame, records: int) -> DataFrame:
+    """About ``records`` different payloads that aren't empty, chosen by their hash."""
+    payloads = pages.where("html != ''").select("html")
+    total = max(1, payloads.select(F.xxhash64("html")).distinct().count())
     chosen = F.pmod(F.xxhash64("html"), F.lit(2**31)) < int(2**31 * min(1, records / total))
-    samples = [r["html"].encode() for r in pages.where(chosen).select("html").collect() if r["html"]]
+    return payloads.where(chosen).distinct()
+
+
+def build_dictionary(pages: DataFrame, records: int = 1000, size: int = 110_000) -> bytes:
+    """A dictionary of about ``size`` bytes from about ``records`` different payloads. Samples
+    too small to train on serve as the dictionary themselves."""
+    samples = [r["html"].encode() for r in payload_sample(pages, records).collect()]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):

@@ -290,3 +290,11 @@ def test_full_licence_texts_and_wrapped_headers_are_found(spark):
             expected[f"wrapped/{name}.{end}"] = name
     found = licenses.find_licenses(spark.createDataFrame(files, "path string, text string"))
     assert {r["path"]: r["license"] for r in found.collect()} == expected
+
+
+def test_samples_hold_each_text_once(spark):
+    texts = ["copied"] * 300 + [None] * 300 + ["", "other"]
+    pages = spark.createDataFrame([(t,) for t in texts], "html string")
+    assert sorted(r["html"] for r in warc.payload_sample(pages, 1000).collect()) == ["copied", "other"]
+    sample = language_id.labelled_sample(table(spark, texts), 1000)
+    assert sorted(r["text"] for r in sample.collect()) == ["", "copied", "other"]
