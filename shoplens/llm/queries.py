@@ -20,6 +20,7 @@ from shoplens.llm import (
     line_runs,
     near_duplicates,
     piece_codec,
+    repeated_passages,
     token_files,
     toxicity,
     warc,
@@ -119,3 +120,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _read(spark, data_dir, "documents"), _fold(4) == 2
     model = language_id.train(docs.where(~held_out))
     return language_id.detect(docs, model, "doc_id", held_out.alias("held_out"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document what is left without passages of 35 words found elsewhere too."""
+    cleaned = repeated_passages.remove_repeated_passages(
+        _read(spark, data_dir, "documents"), window=35)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
