@@ -20,6 +20,7 @@ from shoplens.llm import (
     line_runs,
     near_duplicates,
     piece_codec,
+    ranked_search,
     repeated_passages,
     token_files,
     toxicity,
@@ -128,3 +129,9 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
         _read(spark, data_dir, "documents"), window=35)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def best_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_read(spark, data_dir, "documents"),
+                                        _read(spark, data_dir, "benchmark"))

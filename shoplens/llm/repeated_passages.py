@@ -107,7 +107,8 @@ def _edges_of(docs: DataFrame, window: int) -> DataFrame:
 
         def apply(batch):
             out = {"edges": [], "checks": [], "first": []}
-            for text, picked in zip(batch.column("text"), batch.column("picked").to_pylist()):
+            texts = batch.column("doc").field("text")
+            for text, picked in zip(texts, batch.column("picked").to_pylist()):
                 words = hashes.of(split_words(text.as_py(), KEEP_CASE))
                 at = np.concatenate([np.arange(p["first"], p["first"] + p["count"])
                                      for p in picked])
@@ -126,6 +127,12 @@ def _edges_of(docs: DataFrame, window: int) -> DataFrame:
         *KEY, "edge", "check", "first")
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` from a table. A join with it can split hot keys; one with an aggregate can't."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _repeated(rows: DataFrame, *by: str) -> DataFrame:
     """``rows`` grouped ``by`` columns, with the smallest and largest source coordinate."""
     return rows.groupBy(*by).agg(F.min("place").alias("source"), F.max("place").alias("last"))
@@ -143,9 +150,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     spark = docs.sparkSession
     folder = fresh_dir(spark, "repeated-passages")
     keys = [F.xxhash64("doc_id").alias("_id"), F.xxhash64("text").alias("_version")]
-    texts = docs.select(*keys, "text").where("text is not null")
-
-    _stretches_of(texts, window).write.parquet(f"{folder}/stretches")
+    _stretches_of(docs.select(*keys, "text").where("text is not null"), window).write.parquet(f"{folder}/stretches")
     parts = F.arrays_zip("groups", "contents", "first", "count")
     rows = (spark.read.parquet(f"{folder}/stretches").select(*KEY, F.inline(parts))
             .toDF(*KEY, "group", "content", "first", "count")
@@ -154,30 +159,28 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
               .agg(F.min("place").alias("source"), F.max("place").alias("last"),
                    (F.min("content") != F.max("content")).alias("branches"))
               .where("source <> last").select("group", "branches"))
-    rows.join(groups, "group").drop("place").write.parquet(f"{folder}/candidates")
-    candidates = spark.read.parquet(f"{folder}/candidates")
+    groups = _written(groups, f"{folder}/groups")
+    candidates = _written(rows.join(groups, "group").drop("place"), f"{folder}/candidates")
 
     place = F.xxhash64(*KEY, "first")
     branching = candidates.where("branches").withColumn("place", place)
-    contents = _repeated(branching, "group", "content")
-    compared = branching.join(contents, ["group", "content"])
-    compared.select(*KEY, "first", "count", (F.col("source") != F.col("last")).alias("repeated"),
-                    (F.col("place") == F.col("source")).alias("picked")).write.parquet(
-        f"{folder}/compared")
-    compared = spark.read.parquet(f"{folder}/compared")
+    contents = _written(_repeated(branching, "group", "content"), f"{folder}/contents")
+    compared = _written(branching.join(contents, ["group", "content"]).select(
+        *KEY, "first", "count", (F.col("source") != F.col("last")).alias("repeated"),
+        (F.col("place") == F.col("source")).alias("picked")), f"{folder}/compared")
 
     picked = (compared.where("picked").groupBy(*KEY)
               .agg(F.collect_set(F.struct("first", "count")).alias("picked")))
-    edges = _edges_of(texts.dropDuplicates(KEY).join(picked, KEY), window).withColumn(
-        "place", place)
+    # Both joins with the documents read them whole, so Spark deals them out only once.
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *keys)
+    edges = _edges_of(keyed.join(picked, KEY), window).withColumn("place", place)
     known = _repeated(edges, "edge", "check").where("source <> last").select("edge", "check")
     single = edges.join(known, ["edge", "check"]).select(*KEY, "first", F.lit(1).alias("count"))
     whole = (candidates.where("not branches").select(*KEY, "first", "count")
              .unionByName(compared.where("repeated").select(*KEY, "first", "count")))
     found = (whole.unionByName(single).groupBy(*KEY)
              .agg(F.collect_set(F.struct("first", "count")).alias("_repeated")))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *keys)
-    return _cut(rows.join(found, KEY, "left").select("doc", "_repeated"), docs.schema, window)
+    return _cut(keyed.join(found, KEY, "left").select("doc", "_repeated"), docs.schema, window)
 
 
 def without_runs(text: str, runs: list[dict], window: int) -> tuple[str, int, int]:
@@ -206,11 +209,10 @@ def _cut(rows: DataFrame, schema: StructType, window: int) -> DataFrame:
         def apply(batch):
             docs = batch.column("doc")
             found = zip(docs.field("text"), batch.column("_repeated").to_pylist())
-            texts, sizes, removed = zip(*(
-                without_runs(text.as_py(), runs or [], window) if text.is_valid else (None, 0, 0)
-                for text, runs in found))
+            cut = [without_runs(text.as_py(), runs or [], window) if text.is_valid
+                   else (None, 0, 0) for text, runs in found]
             return {n: docs.field(n) for n in schema.names} | {
-                "text": texts, "n_words": sizes, "n_removed": removed}
+                name: [c[i] for c in cut] for i, name in enumerate(("text", "n_words", "n_removed"))}
 
         return apply
 
