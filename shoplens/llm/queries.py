@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
+    collocations,
     decontamination,
     exact_duplicates,
     language_id,
@@ -135,3 +136,8 @@ def best_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return ranked_search.rank_documents(_read(spark, data_dir, "documents"),
                                         _read(spark, data_dir, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of each language whose words stand together more often than by chance."""
+    return collocations.find_collocations(_read(spark, data_dir, "documents"))
