@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import facts, funnels, pages, paths, propensity, sales, traffic, users
+from shoplens.operators.reach import write_daily_reach
+from shoplens.plans import experiments, facts, funnels, journeys, pages, paths, propensity, sales, traffic, users
 from shoplens.session import fresh_dir
 from shoplens.sources import read_table, table_path
 from shoplens.sources.loaders import load_table
@@ -25,6 +26,13 @@ S, V, O, I, PR = "website_sessions", "website_pageviews", "web_orders", "order_i
 U, R = "session_users", "order_item_refunds"
 
 
+def _written(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """``table`` as written below the work folder."""
+    folder = fresh_dir(spark, name)
+    table.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # Loading ---------------------------------------------------------------------------
 
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -59,9 +67,7 @@ def key_integrity_report(spark, data_dir):
 
 def session_summary(spark, data_dir):
     """Write the per-visit fact table below the work folder and return it."""
-    folder = fresh_dir(spark, "session_summary")
-    facts.session_summary(*_t(spark, data_dir, S, V, O)).write.parquet(folder)
-    return spark.read.parquet(folder)
+    return _written(spark, "session_summary", facts.session_summary(*_t(spark, data_dir, S, V, O)))
 
 
 # Traffic ---------------------------------------------------------------------------
@@ -364,3 +370,47 @@ def abandoned_carts(spark, data_dir):
 
 def purchase_propensity(spark, data_dir):
     return propensity.purchase_propensity(*_t(spark, data_dir, S, V, O))
+
+
+def user_summary(spark, data_dir):
+    """Write the user table and return it."""
+    return _written(spark, "user_summary", users.user_summary(*_t(spark, data_dir, S, U, O, I, R)))
+
+
+def user_journeys(spark, data_dir):
+    return journeys.user_journeys(*_t(spark, data_dir, S, U, O))
+
+
+def channel_removal_effect(spark, data_dir):
+    return journeys.channel_removal_effect(*_t(spark, data_dir, S, U, O))
+
+
+# Pages, paths and tests in depth ---------------------------------------------------
+
+def ordered_funnel(spark, data_dir):
+    return funnels.ordered_funnel(*_t(spark, data_dir, S, V))
+
+
+def ab_test_confidence(spark, data_dir):
+    return experiments.ab_test_confidence(*_t(spark, data_dir, S, V, O))
+
+
+def page_reach(spark, data_dir):
+    """Write the daily bitmaps of visits and users per page, and count reach from them."""
+    folder = fresh_dir(spark, "page_reach")
+    return pages.page_reach(write_daily_reach(*_t(spark, data_dir, V, U), folder))
+
+
+def page_exit_cost(spark, data_dir):
+    return pages.page_exit_cost(*_t(spark, data_dir, V))
+
+
+def common_page_paths(spark, data_dir):
+    return paths.common_page_paths(*_t(spark, data_dir, V))
+
+
+def conversion_stream(spark, data_dir):
+    """Stream visits and orders into the weekly conversion table, write it and return it."""
+    out = fresh_dir(spark, "conversion_stream")
+    streams.run_conversion(spark, table_path(data_dir, S), table_path(data_dir, O), out)
+    return _written(spark, "weekly_conversion", streams.conversion_result(spark, out))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import in_range, rate, week_start
 from shoplens.operators.columns import ORDER, PVID, SID, TS, URL
 from shoplens.operators.funnel import anchored_steps, step_counts
+from shoplens.operators.ordered_steps import steps_in_order
 from shoplens.operators.paths import views_after_anchors
 from shoplens.operators.visits import distinct_visits, page_flags, segment, visit_orders
 from shoplens.plans import params as P
@@ -201,3 +203,21 @@ def product_funnel_all(views: DataFrame, pages: tuple = P.PRODUCT_PAGES,
     counts = step_counts(anchored_steps(views, anchors, steps, label="product_seen"),
                          list(steps), by=["product_seen"])
     return counts.select("*", *_step_rates(counts))
+
+
+# Steps of the checkout, each passed by any of its pages.
+CHECKOUT_STEPS = {
+    "to_products": [P.PRODUCTS], "to_product_page": list(P.PRODUCT_PAGES), "to_cart": [P.CART],
+    "to_shipping": [P.SHIPPING], "to_billing": list(P.BILLING_PAGES), "to_thankyou": [P.THANK_YOU]}
+
+
+def ordered_funnel(sessions: DataFrame, views: DataFrame, steps: dict = CHECKOUT_STEPS,
+                   limit: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Per month of the visit: all visits, and those that pass each step after the one before,
+    within ``limit`` of the first. Unlike the unordered funnels, a visit that jumps back and
+    forth counts only as far as it gets in order."""
+    passed = steps_in_order(views, list(steps.values()), limit)
+    visits = distinct_visits(sessions, TS).join(passed, SID, "left")
+    return (visits.groupBy(F.year(TS).alias("yr"), F.month(TS).alias("mo"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 *[F.count_if(F.col("passed") > i).alias(name) for i, name in enumerate(steps)]))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from shoplens.functions import in_range, per_unit, rate, week_start
 from shoplens.operators.columns import PVID, SID, TS, URL
 from shoplens.operators.conversion import conversion
+from shoplens.operators.markov import goal_chances
+from shoplens.operators.paths import view_transitions
+from shoplens.operators.reach import count_reach
 from shoplens.operators.visits import distinct_visits, join_views, segment, view_profile
 from shoplens.plans import params as P
 
@@ -94,8 +97,8 @@ def lander_threshold(views: DataFrame, url: str = P.LANDER_1) -> Column:
             .agg(F.min(PVID)).scalar())
 
 
-def _experiment(sessions: DataFrame, views: DataFrame, end: str, cohort: dict,
-                url: str) -> DataFrame:
+def tested_visits(sessions: DataFrame, views: DataFrame, end: str = P.EXPERIMENT_END,
+                  cohort: dict = P.PAID_NONBRAND, url: str = P.LANDER_1) -> DataFrame:
     """Segment visits created before ``end`` with a view after the test's start: the
     first such view, its URL, and whether the visit has a single view on both sides."""
     visits = distinct_visits(sessions.where(in_range(TS, end=end) & segment(**cohort)))
@@ -110,27 +113,27 @@ def _experiment(sessions: DataFrame, views: DataFrame, end: str, cohort: dict,
 def experiment_first_view(sessions: DataFrame, views: DataFrame, end: str = P.EXPERIMENT_END,
                           cohort: dict = P.PAID_NONBRAND, url: str = P.LANDER_1) -> DataFrame:
     """Per test visit: the smallest view id strictly above the test's start."""
-    return _experiment(sessions, views, end, cohort, url).select(SID, "first_pv")
+    return tested_visits(sessions, views, end, cohort, url).select(SID, "first_pv")
 
 
 def experiment_landing_page(sessions: DataFrame, views: DataFrame,
                             end: str = P.EXPERIMENT_END, cohort: dict = P.PAID_NONBRAND,
                             url: str = P.LANDER_1) -> DataFrame:
     """Per test visit: the URL of its first view after the test's start, whatever it is."""
-    return _experiment(sessions, views, end, cohort, url).select(SID, "landing_page")
+    return tested_visits(sessions, views, end, cohort, url).select(SID, "landing_page")
 
 
 def experiment_bounces(sessions: DataFrame, views: DataFrame, end: str = P.EXPERIMENT_END,
                        cohort: dict = P.PAID_NONBRAND, url: str = P.LANDER_1) -> DataFrame:
     """Test visits with exactly one view in total, judged on the whole visit."""
-    return (_experiment(sessions, views, end, cohort, url)
+    return (tested_visits(sessions, views, end, cohort, url)
             .where("bounced").select(SID, F.lit(1).cast("bigint").alias("total_views")))
 
 
 def landing_page_test(sessions: DataFrame, views: DataFrame, end: str = P.EXPERIMENT_END,
                       cohort: dict = P.PAID_NONBRAND, url: str = P.LANDER_1) -> DataFrame:
     """A/B readout: test visits, bounces and bounce rate per landing page."""
-    return (_experiment(sessions, views, end, cohort, url)
+    return (tested_visits(sessions, views, end, cohort, url)
             .groupBy("landing_page")
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.count_if("bounced").alias("bounced_sessions"))
@@ -217,3 +220,48 @@ def exit_pages(views: DataFrame) -> DataFrame:
             .groupBy("exit_page")
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.count_if(F.col("first_pv") == F.col("last_pv")).alias("single_view_sessions")))
+
+
+def page_reach(reach: DataFrame) -> DataFrame:
+    """Distinct visits and users per page, and of the whole site (``pageview_url`` NULL), by
+    week, month, year and over all time, from the bitmaps of ``reach``. Views without a time
+    count only over all time."""
+    month, year = F.trunc("day", "month"), F.trunc("day", "year")
+    grains = {"week": week_start("day"), "month": month, "year": year}
+    periods = [F.struct(F.lit(name).alias("grain"), start.alias("period_start"))
+               for name, start in grains.items()]
+    every = F.struct(F.lit("all").alias("grain"), F.lit(None).cast("date").alias("period_start"))
+    dated = reach.select("*", F.inline(F.array(every, *periods))).where(
+        "grain = 'all' or period_start is not null")
+    pages = count_reach(dated, "grain", "period_start", URL)
+    site = count_reach(dated, "grain", "period_start").withColumn(URL, F.lit(None).cast("string"))
+    return pages.unionByName(site)
+
+
+def page_exit_cost(views: DataFrame, goal: str = P.THANK_YOU) -> DataFrame:
+    """Orders lost by visits that end on each page, from how visits move between pages.
+
+    ``order_chance`` is the probability of ever getting from the page to ``goal`` if every
+    next page is drawn by the number of visits that make the step. ``lost_orders`` is the number
+    of visits that end on the page times the chance they would have had on the pages after it.
+    """
+    steps = (view_transitions(views).groupBy("from_url", "to_url")
+             .agg(F.count_distinct(SID).alias("n")).checkpoint())
+    pages = steps.groupBy(F.col("from_url").alias("state")).agg(
+        F.sum("n").alias("total"),
+        F.sum(F.when(F.col("to_url") == goal, F.col("n")).otherwise(0)).alias("to_goal"),
+        F.sum(F.when(F.col("to_url").isNull(), F.col("n")).otherwise(0)).alias("exits"))
+    others = pages.where(F.col("state") != goal)
+    between = (steps.where(F.col("to_url") != goal).withColumnRenamed("from_url", "state")
+               .join(others.select("state", "total"), "state")
+               .select("state", F.col("to_url").alias("next"), (F.col("n") / F.col("total")).alias("p")))
+    chances = goal_chances(
+        others.select("state", (F.col("to_goal") / F.col("total")).alias("direct")), between)
+    # The chance after a step, over all steps but exits, is the page's own chance scaled up.
+    staying = F.try_divide(F.col("total"), F.col("total") - F.col("exits"))
+    at_goal = F.col("state") == goal
+    lost = F.when(at_goal, 0.0).otherwise(F.coalesce(
+        F.col("exits") * F.col("chance") * staying, F.lit(0.0)))
+    return pages.join(chances, "state", "left").select(
+        F.col("state").alias(URL), F.when(at_goal, 1.0).otherwise(F.col("chance")).alias("order_chance"),
+        F.col("exits").cast("bigint").alias("exits"), lost.alias("lost_orders"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import at, in_range, rate
 from shoplens.operators.columns import PVID, SID, TS, URL
+from shoplens.operators.common_runs import common_runs
 from shoplens.operators.paths import (
     click_paths,
     first_anchors,
@@ -88,3 +89,10 @@ def page_transition_counts(views: DataFrame) -> DataFrame:
             .groupBy("from_url", "to_url")
             .agg(F.count(F.lit(1)).alias("transitions"),
                  F.count_distinct(SID).alias("sessions")))
+
+
+def common_page_paths(views: DataFrame, percent: float = 1) -> DataFrame:
+    """The longest sequences of pages, without gaps, that ``percent`` % of all visits with a
+    view or more share, with their length and the visits that contain them."""
+    return common_runs(views, percent).select(
+        "path", F.size("path").alias("n_pages"), "sessions")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import per_unit, rate
-from shoplens.operators.columns import PVID, SID, TS, URL, USER
+from shoplens.operators.columns import ITEM, ORDER, PRICE, PVID, REFUND, SID, TS, URL, USER
 from shoplens.operators.conversion import conversion
 from shoplens.operators.visits import distinct_visits, join_views, visit_orders, visit_users
 from shoplens.plans import params as P
@@ -127,3 +127,26 @@ def abandoned_carts(views: DataFrame, orders: DataFrame, users: DataFrame) -> Da
             .groupBy(SID).agg(F.max_by(URL, PVID).alias("product_seen")))
     return (carts.join(seen, SID, "left").join(visit_users(users), SID, "left")
             .select(SID, USER, "cart_at", "product_seen", "last_step"))
+
+
+def user_summary(sessions: DataFrame, users: DataFrame, orders: DataFrame, items: DataFrame,
+                 refunds: DataFrame) -> DataFrame:
+    """One row per user: time and channel of the first visit, last visit, visits, orders placed
+    by them, last order, revenue and refunds. Everything is summed per visit first."""
+    returned = (refunds.groupBy(ITEM).agg(F.sum(REFUND).alias("_r")).join(items, ITEM)
+                .groupBy(ORDER).agg(F.sum("_r").alias("refunded")))
+    placed = (orders.join(returned, ORDER, "left").groupBy(SID)
+              .agg(F.count(ORDER).alias("orders"), F.max(TS).alias("last_order_at"),
+                   F.sum(PRICE).alias("revenue"), F.sum("refunded").alias("refunded")))
+    visits = (distinct_visits(sessions, TS, *_CHANNEL).join(visit_users(users), SID)
+              .join(placed, SID, "left"))
+    first = F.min_by(F.struct(TS, *_CHANNEL), F.struct(TS, SID)).alias("_first")
+    sums = [F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+            for name, kind in (("orders", "bigint"), ("revenue", _MONEY), ("refunded", _MONEY))]
+    return (visits.groupBy(USER)
+            .agg(first, F.max(TS).alias("last_visit_at"), F.count(F.lit(1)).alias("sessions"),
+                 F.max("last_order_at").alias("last_order_at"), *sums)
+            .select(USER, F.col(f"_first.{TS}").alias("first_visit_at"),
+                    F.col("_first.utm_source").alias("first_source"),
+                    F.col("_first.utm_campaign").alias("first_campaign"), "last_visit_at",
+                    "sessions", "orders", "last_order_at", "revenue", "refunded"))

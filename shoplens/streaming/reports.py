@@ -28,7 +28,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from shoplens.functions import week_start
+from shoplens.functions import rate, week_start
 from shoplens.operators.columns import COGS, ORDER, PRICE, PVID, SID, TS, URL
 from shoplens.plans import params as P
 from shoplens.sources.schemas import SCHEMAS
@@ -197,3 +197,46 @@ def _finish(handle: StreamingQuery, timeout: float | None) -> None:
     if handle.awaitTermination(timeout) is False:
         handle.stop()
         raise TimeoutError(f"stream {handle.name} did not finish within {timeout} s")
+
+
+# Kept per visit: its week and channel, NULL until the visit arrives, and its orders so far.
+VISIT_ORDERS = StructType([
+    StructField(SID, LongType()),
+    StructField("visit", StructType([StructField("week_start", DateType()),
+                                     StructField("utm_source", StringType()),
+                                     StructField("utm_campaign", StringType())])),
+    StructField("orders", LongType()), StructField("revenue", DecimalType(22, 2))])
+
+
+def run_conversion(spark: SparkSession, sessions: str, orders: str, out_dir: str,
+                   available_now: bool = True, max_files_per_trigger: int | None = None,
+                   timeout: float | None = None) -> None:
+    """Stream visits and orders side by side into one table with a row per visit.
+
+    Either may come first: an order waits in its visit's row for the visit to arrive. Repeated
+    visits change nothing. Starting again with the same ``out_dir`` resumes from the checkpoint.
+    """
+    visit = F.struct(week_start(TS).alias("week_start"), "utm_source", "utm_campaign")
+    visits = read_stream(spark, "website_sessions", sessions, max_files_per_trigger).select(
+        SID, visit.alias("visit"), F.lit(None).cast("decimal(12,2)").alias(PRICE))
+    placed = read_stream(spark, "web_orders", orders, max_files_per_trigger).select(
+        SID, F.lit(None).cast(VISIT_ORDERS["visit"].dataType).alias("visit"), PRICE)
+    updates = visits.unionByName(placed).groupBy(SID).agg(
+        F.max("visit").alias("visit"), F.count(PRICE).alias("orders"), F.sum(PRICE).alias("revenue"))
+    query = (updates.writeStream.outputMode("update").foreachBatch(writer(f"{out_dir}/table"))
+             .option("checkpointLocation", f"{out_dir}/checkpoint")
+             .queryName(f"conversion_{os.path.basename(out_dir)}"))
+    handle = (query.trigger(availableNow=True) if available_now else query).start()
+    if available_now:
+        _finish(handle, timeout)
+
+
+def conversion_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Weekly visits, orders, revenue and conversion per source and campaign, from what
+    :func:`run_conversion` has written so far. Orders without a visit count nowhere."""
+    visits = current_state(spark, f"{out_dir}/table", VISIT_ORDERS, [SID]).where("visit is not null")
+    revenue = F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue")
+    return (visits.select("visit.*", "orders", "revenue")
+            .groupBy("week_start", "utm_source", "utm_campaign")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("orders").alias("orders"), revenue)
+            .withColumn("session_to_order_conv_rt", rate("orders", "sessions")))
