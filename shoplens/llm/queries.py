@@ -46,12 +46,14 @@ def _tokenizer(name: str) -> str:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
-    docs, held_out = _read(spark, data_dir, "documents"), _fold(5) == 0
-    model = toxicity.train(docs, _read(spark, data_dir, "labels").where(~held_out))
-    scored = toxicity.score_documents(docs, model, "doc_id", held_out.alias("held_out"), "lang")
-    return scored.select("doc_id", "held_out", "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"),
-                         toxicity.is_toxic(model).alias("rejected"))
+    held_out = _fold(5) == 0
+    model, scored = toxicity.train_and_score(
+        _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels").where(~held_out),
+        keep_text=False)
+    return scored.select("doc.doc_id", "doc.lang", "score").select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        toxicity.is_toxic(model).alias("rejected"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.arrow import map_batches, worker_object
 from shoplens.llm.words import ALPHANUMERIC, WordHashes, split_words
+from shoplens.session import fresh_dir
 
 BUCKETS = 1 << 17
 DIMENSIONS = 16
@@ -189,10 +190,13 @@ def set_thresholds(model: ToxicityModel, counts: Counter, clean_per_toxic: float
     model.thresholds = {lang: value for lang, value in found.items() if value is not None}
 
 
-def train(docs: DataFrame, labels: DataFrame, documents_per_class: int = 3000,
-          clean_per_toxic: float = 2) -> ToxicityModel:
+def train_and_score(docs: DataFrame, labels: DataFrame, documents_per_class: int = 3000,
+                    clean_per_toxic: float = 2,
+                    keep_text: bool = True) -> tuple[ToxicityModel, DataFrame]:
     """Learn from ``docs`` (``doc_id``, ``text``, ``lang``) with ``labels`` (``doc_id``,
-    ``toxic``); rows with a null label are ignored.
+    ``toxic``), and score all of ``docs``: a written table with each document as the struct
+    ``doc``, without its text unless ``keep_text``, and its ``score``. Rows with a null label
+    are ignored.
 
     The classifier learns from about ``documents_per_class`` labelled documents of each class,
     all if there are fewer, chosen by a hash of the id; only their word numbers reach the
@@ -222,21 +226,32 @@ def train(docs: DataFrame, labels: DataFrame, documents_per_class: int = 3000,
     model, scores = cross_fit(texts, toxic, np.where(toxic == 1, 1 / share[1], 1 / share[0]))
     levels = np.rint(LEVELS * scores).astype(int).tolist()
     counts = Counter((r["lang"], level, r["toxic"]) for r, level in zip(sample, levels))
-    if min(share.values()) < 1:
-        others = docs.select("doc_id", "text", "lang").join(labels.where(~in_sample), "doc_id")
-        scored = score_documents(others, model, "lang", F.col("toxic").cast("int").alias("toxic"))
-        level = F.rint(LEVELS * F.col("score")).cast("int").alias("level")
-        for r in scored.groupBy("lang", level, "toxic").count().collect():
-            counts[r["lang"], r["level"], r["toxic"]] += r["count"]
+    folder = fresh_dir(docs.sparkSession, "toxicity-scores")
+    kept = [F.col(f"`{c}`") for c in docs.columns if keep_text or c != "text"]
+    score_documents(docs, model, F.struct(*kept).alias("doc")).write.parquet(folder)
+    scored = docs.sparkSession.read.parquet(folder)
+    level = F.rint(LEVELS * F.col("score")).cast("int").alias("level")
+    others = (scored.select("doc.doc_id", "doc.lang", level)
+              .join(labels.where(~in_sample), "doc_id")
+              .groupBy("lang", "level", F.col("toxic").cast("int").alias("toxic")).count())
+    for r in others.collect():
+        counts[r["lang"], r["level"], r["toxic"]] += r["count"]
     set_thresholds(model, counts, clean_per_toxic)
-    return model
+    return model, scored
+
+
+def train(docs: DataFrame, labels: DataFrame, **options) -> ToxicityModel:
+    """The model of :func:`train_and_score` alone."""
+    return train_and_score(docs, labels, keep_text=False, **options)[0]
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, *keep: str | Column) -> DataFrame:
     """Columns ``keep`` of every document and ``score``, the chance that its ``text`` is toxic.
-    Null and empty texts get the score of a text in which no filter finds anything."""
-    kept = docs.select(*keep, F.col("text").alias("_text"))
-    names = [c for c in kept.columns if c != "_text"]
+    Null and empty texts get the score of a text in which no filter finds anything. A kept
+    column named ``score`` makes way for it."""
+    kept = docs.select(F.col("text").alias("_text"), *keep)
+    kept = kept.select("_text", *[c for c in kept.columns[1:] if c != "score"])
+    names = kept.columns[1:]
 
     def make():
         hashes = worker_object(("word hashes",), WordHashes)
