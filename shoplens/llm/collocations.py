@@ -210,18 +210,19 @@ def find_collocations(docs: DataFrame, min_count: int = 100, top: int = 2000,
     frequent = F.col("a") >= min_count
     words = written(counts.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(frequent),
                     "words")
-    in_shard = counts.drop("a").join(words, ["lang", "phrase"]).groupBy("shard").agg(
+    # Merge joins at every size: what is frequent grows with the corpus.
+    in_shard = counts.drop("a").join(words.hint("merge"), ["lang", "phrase"]).groupBy("shard").agg(
         F.collect_list("number").alias("frequent"))
-    shards = shards.drop("counts").join(written(in_shard, "frequent"), "shard")
+    shards = shards.drop("counts").join(written(in_shard, "frequent").hint("merge"), "shard")
 
     pairs = written(_count_pairs(shards), "pairs")
     common = (pairs.select(F.inline(F.arrays_zip("keys", "counts"))).toDF("key", "a")
               .groupBy("key").agg(F.sum("a").alias("a")).where(frequent).select("key"))
     in_shard = (pairs.select("shard", F.explode("keys").alias("key"))
-                .join(written(common, "common"), "key")
+                .join(written(common, "common").hint("merge"), "key")
                 .groupBy("shard").agg(F.collect_list("key").alias("pairs")))
     phrases = written(
-        _count_phrases(shards.join(written(in_shard, "common-in-shard"), "shard"))
+        _count_phrases(shards.join(written(in_shard, "common-in-shard").hint("merge"), "shard"))
         .groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(frequent), "phrases")
     totals = (spark.read.parquet(f"{folder}/shards")
               .select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)
