@@ -20,8 +20,7 @@ from shoplens.sources import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that score above the toxicity threshold of their language."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    model = toxicity.train(docs, labels)
-    scored = toxicity.score_documents(docs, model, F.struct(*docs.columns).alias("doc"))
+    model, scored = toxicity.train_and_score(docs, labels)
     return scored.where(~toxicity.is_toxic(model, lang="doc.lang")).select("doc.*")
 
 
