@@ -135,11 +135,12 @@ class ItemAutomaton:
 
 
 def build_automaton(benchmark: DataFrame, window: int = WINDOW,
-                    max_chars: int = 50_000_000) -> ItemAutomaton:
+                    max_chars: int = 4_000_000) -> ItemAutomaton:
     """The automaton of ``benchmark`` (``item_id``, ``text``).
 
-    It is sent to every task, so its size is checked first: more than ``max_chars``
-    characters of items raise an error; split such a benchmark and scan once per part.
+    It is sent to every task, so its size is checked first. A million characters take about
+    220 MB in the driver and in every Python worker; more than ``max_chars`` of them raise an
+    error. Split such a benchmark and scan once per part.
     """
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > max_chars:

@@ -129,10 +129,12 @@ def detect(docs: DataFrame, model: LanguageFilter, *keep: str | Column) -> DataF
 
     The score is the winner's part of the sum of all languages' corrected shares. Texts
     that are null or have no letter, and all texts under an empty model, get ``und`` and 0;
-    of equal shares the language first in alphabetical order wins.
+    of equal shares the language first in alphabetical order wins. Kept columns named
+    ``lang_pred`` or ``score`` make way for the result's.
     """
-    kept = docs.select(*keep, F.col("text").alias("_text"))
-    names = [c for c in kept.columns if c != "_text"]
+    kept = docs.select(F.col("text").alias("_text"), *keep)
+    kept = kept.select("_text", *[c for c in kept.columns[1:] if c not in ("lang_pred", "score")])
+    names = kept.columns[1:]
 
     def make():
         letters = letter_table()

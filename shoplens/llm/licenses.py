@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.license_templates import TEMPLATES
+from shoplens.session import fresh_dir
 
 # A line is a notice if it names a licence, a copyright or a permission.
 NOTICE = r"(?i)licen[sc]e|copyright|all rights reserved|permission|public domain|redistribution"
@@ -111,7 +112,10 @@ def find_licenses(files: DataFrame, templates: DataFrame | None = None,
         ranked(F.when(is_license_file, F.array("text")).otherwise(F.array().cast("array<string>")), WHOLE),
         ranked(F.filter(F.array(top), lambda t: t.rlike(NOTICE)), HEADER),
         ranked(F.array_distinct(F.concat(lines, parts)), PART))
-    found = files.select("path", F.inline(passages))
+    # Finding passages costs most, and three steps need them: they are written once.
+    folder = fresh_dir(files.sparkSession, "license-passages")
+    files.select("path", F.inline(passages)).write.parquet(folder)
+    found = files.sparkSession.read.parquet(folder)
     # The same notice stands in very many files: each is compared once.
     matches = match_templates(found.select("text").distinct(), templates, min_cosine)
     own = (found.join(matches, "text").groupBy("path")

@@ -10,7 +10,8 @@ Documents that agree in all bins of one band are candidates. Every band bucket i
 around its most central member, the one that shares the most with others. The star's
 members are compared on their full shingle sets: first all with the centre, then those it
 does not link with all others. So a bucket of near copies costs little more than one
-comparison per member and still loses no link.
+comparison per member and still loses no link. A large star is split into blocks; the centre
+visits each of them, and after it only the members that it doesn't link.
 """
 
 from __future__ import annotations
@@ -71,12 +72,12 @@ def band_keys(table: np.ndarray, band: int = BAND) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def links_within(names: np.ndarray, sets: list[np.ndarray], centre: int,
-                 percent: int) -> list[tuple[int, int]]:
-    """Links among documents that join all those connected by a similarity of ``percent``.
-
-    ``centre`` is the position of the member that all are compared with first; members it
-    links are compared with the others only through the others' turns.
+def links_within(names: np.ndarray, sets: list[np.ndarray], asking: list[int], percent: int,
+                 complete: bool = True) -> tuple[list[tuple[int, int]], list[int]]:
+    """Links of a similarity of ``percent`` that the members at the positions ``asking`` have
+    with others, leaving out links between members already connected, and the positions of
+    those not connected with the first of ``asking``. With ``complete``, these are then
+    compared with all others too, and none are left.
     """
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
@@ -96,10 +97,13 @@ def links_within(names: np.ndarray, sets: list[np.ndarray], centre: int,
                 links.append((int(names[one]), int(names[other])))
                 group[group == group[other]] = group[one]
 
-    compare(centre)
-    for one in np.flatnonzero(group != group[centre]).tolist():
+    for one in asking:
         compare(one)
-    return links
+    left = np.flatnonzero(group != group[asking[0]]).tolist() if asking else []
+    if complete:
+        for one in left:
+            compare(one)
+    return links, [] if complete else left
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
@@ -139,47 +143,54 @@ def _stars(nodes: DataFrame) -> DataFrame:
 
 
 def _in_blocks(stars: DataFrame, block_shingles: int) -> DataFrame:
-    """``stars`` with ``i`` and ``j``: a star whose sets exceed ``block_shingles`` is split
-    into blocks, and every pair of its blocks meets, with the centre, in a group of its own."""
+    """``stars`` with ``blocks``, the number of blocks of at most about ``block_shingles`` that
+    the star is split into, and ``block``, the member's own."""
     blocks = stars.groupBy("centre").agg(
         F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = F.transform(every, lambda o: F.struct(F.least(o, "block").alias("i"),
-                                                F.greatest(o, "block").alias("j")))
-    all_pairs = F.flatten(F.transform(every, lambda i: F.transform(
-        F.sequence(i, F.col("blocks") - 1), lambda j: F.struct(i.alias("i"), j.alias("j")))))
-    pairs = F.when(F.col("node") == F.col("centre"), all_pairs).otherwise(own)
-    return (stars.join(blocks, "centre").withColumn("block", block)
-            .select("centre", "node", F.inline(pairs)))
+    return stars.join(blocks, "centre").withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+
 
+def _compare(members: DataFrame, sets: DataFrame, percent: int, complete: bool) -> DataFrame:
+    """Compare the members of each block with those that are ``asking``, which visit all blocks.
 
-def _compare_stars(groups: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) within every group of ``groups`` (``centre``, ``i``, ``j``,
-    ``node``, ``shingles``), which are sorted by group within partitions."""
+    Returns links (``a``, ``b``). Unless ``complete``, members of split stars that aren't linked
+    with the asking one come as rows with ``a`` and ``star``.
+    """
+    visited = F.when(F.col("asking"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
+        F.array("block"))
+    groups = members.select("centre", "node", "asking", (F.col("blocks") > 1).alias("split"),
+                            F.explode(visited).alias("block")).join(sets, "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, names, sets = None, [], []
+        current, names, sets, asking = None, [], [], []
 
         def finished():
-            centre = names.index(current[0]) if current[0] in names else 0
-            links = links_within(np.array(names), sets, centre, percent) if len(names) > 1 else []
-            return pa.record_batch([pa.array([l[0] for l in links], pa.int64()),
-                                    pa.array([l[1] for l in links], pa.int64())], ["a", "b"])
+            links, left = links_within(np.array(names), sets, asking, percent,
+                                       complete=not current[2])
+            stars = [None] * len(links) + [current[0]] * (0 if complete else len(left))
+            rows = links + [(int(names[i]), None) for i in left if not complete]
+            return pa.record_batch([pa.array([r[0] for r in rows], pa.int64()),
+                                    pa.array([r[1] for r in rows], pa.int64()),
+                                    pa.array(stars, pa.int64())], ["a", "b", "star"])
 
         for batch in batches:
-            keys = zip(*(batch.column(c).to_pylist() for c in ("centre", "i", "j")))
-            for key, node, shingles in zip(keys, batch.column("node"), batch.column("shingles")):
+            keys = zip(*(batch.column(c).to_pylist() for c in ("centre", "block", "split")))
+            for key, node, asks, shingles in zip(keys, *(batch.column(c) for c in (
+                    "node", "asking", "shingles"))):
                 if key != current:
-                    if names:
+                    if len(names) > 1:
                         yield finished()
-                    current, names, sets = key, [], []
+                    current, names, sets, asking = key, [], [], []
+                if asks.as_py():
+                    asking.append(len(names))
                 names.append(node.as_py())
                 sets.append(np.frombuffer(shingles.as_py(), np.uint64))
-        if names:
+        if len(names) > 1:
             yield finished()
 
-    return groups.mapInArrow(run, "a long, b long")
+    return (groups.repartition("centre", "block").sortWithinPartitions("centre", "block")
+            .mapInArrow(run, "a long, b long, star long"))
 
 
 def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -210,9 +221,17 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     members = docs.select(F.col("doc_id").cast("long"), "text").join(
         stars.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = map_batches(members, make, "node long, shingles binary").where("length(shingles) > 0")
-    groups = _in_blocks(stars, block_shingles).join(sets, "node")
-    links = _compare_stars(
-        groups.repartition("centre", "i", "j").sortWithinPartitions("centre", "i", "j"), percent)
+    placed = _in_blocks(stars, block_shingles)
+    found = _compare(placed.withColumn("asking", F.col("node") == F.col("centre")), sets,
+                     percent, complete=False).checkpoint()
+    links = found.where("b is not null").select("a", "b")
+    left = found.where("b is null").select(F.col("star").alias("centre"), F.col("a").alias("node"))
+    if not left.isEmpty():
+        asking = placed.where("blocks > 1").join(
+            left.distinct().withColumn("left", F.lit(True)), ["centre", "node"], "left")
+        links = links.unionByName(_compare(
+            asking.withColumn("asking", F.coalesce("left", F.lit(False))), sets, percent,
+            complete=True).select("a", "b"))
     components = connected_components(links)
     names = nodes.select("content", "node").join(components, "node", "left").select(
         "content", F.coalesce("component", "node").alias("component_id"))

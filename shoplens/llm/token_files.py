@@ -5,8 +5,9 @@ in one to four bytes each. The byte counts of four ranks share one control byte,
 from the data: numpy decodes a whole file by looking the control bytes up in a table.
 
 A file holds a header, the rank table, the ids and lengths of its documents, the control
-bytes and the data bytes. Files in name order hold the documents in ascending id order. A
-small index table beside them has the number of ids before each file.
+bytes and the data bytes. Files in the order of the two numbers in their names (of the
+partition, and of the file in it) hold the documents in ascending id order. A small index table
+beside them has the number of ids before each file.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.arrow import map_batches, worker_object
@@ -212,12 +213,19 @@ def write_token_files(tokens: DataFrame, folder: str, kind: str,
             struct.unpack_from(HEADER, c.as_py())[3] for c in batch.column("content")]}
 
     # One row per file: few enough to be summed in order in one task.
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*_file_numbers()).rowsBetween(Window.unboundedPreceding, -1)
     (map_batches(_files(tokens.sparkSession, folder), sizes, "path string, tokens long")
      .select("path", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
      .write.parquet(f"{folder}/index"))
 
 
+def _file_numbers() -> list[Column]:
+    """Partition and file number in names such as ``part-00012-<id>-c1000.txt``. Names don't
+    sort by them: the numbers have leading zeros only up to a fixed width."""
+    return [F.regexp_extract("path", pattern, 1).cast("long")
+            for pattern in (r"^part-(\d+)-", r"-c(\d+)\b[^-]*$")]
+
+
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     name = F.element_at(F.split("path", "/"), -1)
     return read_files(spark, f"{folder}/files").select(name.alias("path"), "content")
