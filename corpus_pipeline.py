@@ -26,9 +26,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete passages that repeat earlier text, and documents that consist of them."""
-    cleaned = line_runs.remove_repeated_lines(docs)
+    # All other columns travel in one, as the operator adds columns of its own.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_others")
+    cleaned = line_runs.remove_repeated_lines(docs.select("doc_id", "text", others))
     left = (F.col("n_removed") == 0) | (F.trim("text") != "")
-    return cleaned.where(left).select(*docs.columns)
+    return cleaned.where(left).select("text", "_others.*").select(
+        *[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
