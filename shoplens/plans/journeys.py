@@ -11,6 +11,7 @@ from shoplens.operators.columns import ORDER, SID, TS, USER
 from shoplens.operators.journeys import with_journey_start, with_previous_visit
 from shoplens.operators.markov import goal_chances
 from shoplens.operators.visits import distinct_visits, visit_users
+from shoplens.session import work_dir
 
 _CHANNEL = ["utm_source", "utm_campaign"]
 
@@ -39,6 +40,7 @@ def channel_removal_effect(sessions: DataFrame, users: DataFrame, orders: DataFr
 
     Only step counts between channels enter the chain, one copy of it per removed channel.
     """
+    work_dir(sessions.sparkSession)
     state = F.to_json(F.struct(*_CHANNEL), {"ignoreNullFields": "false"})
     placed = orders.groupBy(SID).agg(F.count(ORDER).alias("orders"))
     visits = (distinct_visits(sessions, TS, *_CHANNEL).join(visit_users(users), SID, "left")
@@ -68,20 +70,21 @@ def channel_removal_effect(sessions: DataFrame, users: DataFrame, orders: DataFr
                .join(channels.select("state", "visits"), "state")
                .select("state", "next", (F.col("n") / F.col("visits")).alias("p")))
 
-    removed = channels.select(F.col("state").alias("removed")).unionByName(
-        channels.limit(1).select(F.lit("").alias("removed")))  # the chain with all channels
+    # One chain without each channel, and one, named '', with all of them.
+    every = F.concat(channels.agg(F.collect_list("state")).scalar(), F.array(F.lit("")))
     kept = channels.select("state", "starts", (F.col("ordering") / F.col("visits")).alias("direct"))
-    chains = removed.join(kept, F.col("removed") != F.col("state"))
-    links = removed.join(between, ~F.col("removed").isin(F.col("state"), F.col("next")))
+    chains = kept.select("*", F.explode(every).alias("removed")).where("removed <> state")
+    links = between.select("*", F.explode(every).alias("removed")).where(
+        "removed not in (state, next)")
     chances = goal_chances(chains, links, by=["removed"])
     reached = (chances.join(kept.select("state", "starts"), "state").groupBy("removed")
                .agg(F.sum(F.col("starts") * F.col("chance")).alias("reached")))
-    whole = reached.where("removed = ''").select(F.col("reached").alias("_whole"))
+    whole = reached.where("removed = ''").select("reached").scalar()
     without = reached.where("removed <> ''").withColumnRenamed("removed", "state")
-    lost = F.try_subtract(F.lit(1.0), F.try_divide(F.coalesce("reached", F.lit(0.0)), "_whole"))
-    effects = (channels.join(without, "state", "left").join(F.broadcast(whole))
-               .withColumn("removal_effect", F.greatest(F.coalesce(lost, F.lit(0.0)), F.lit(0.0))))
-    total = effects.agg(F.sum("removal_effect").alias("_effects"), F.sum("orders").alias("_orders"))
-    credit = F.try_divide(F.col("removal_effect") * F.col("_orders"), F.col("_effects"))
-    return effects.join(F.broadcast(total)).select(
-        *_CHANNEL, "removal_effect", F.coalesce(credit, F.lit(0.0)).alias("credited_orders"))
+    lost = F.lit(1.0) - F.try_divide(F.coalesce("reached", F.lit(0.0)), whole)
+    effects = channels.join(without, "state", "left").select(
+        *_CHANNEL, F.greatest(F.coalesce(lost, F.lit(0.0)), F.lit(0.0)).alias("removal_effect"))
+    share = F.try_divide("removal_effect", effects.agg(F.sum("removal_effect")).scalar())
+    placed_in_all = channels.agg(F.sum("orders")).scalar()
+    return effects.select(*_CHANNEL, "removal_effect",
+                          F.coalesce(share * placed_in_all, F.lit(0.0)).alias("credited_orders"))

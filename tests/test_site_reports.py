@@ -149,3 +149,33 @@ def test_quarterly_cross_sales_count_repeated_lines_once(t):
         (2012, 1, 1, 1, 0, 0, 0, 0, 0, 0), (2012, 2, 1, 1, 0, 0, 0, 0, 0, 0),
         (2012, 3, 1, 1, 0, 0, 0, 0, 0, 0), (2013, 1, 2, 1, 1, 1, 0, 0, 0, 0),
         (2013, 1, 1, 1, 1, 1, 0, 1, 0, 1)])
+
+
+def _log(spark, sessions, views):
+    """Rows made up for the test; each table's first row is repeated."""
+    return fx.build(spark, sessions=sessions + sessions[:1], pageviews=views + views[:1])[:2]
+
+
+def test_session_landing_views(spark):
+    sessions = [(1, "2012-06-01 00:00:00", *PAID, None, None),
+                (2, "2012-08-30 23:59:59", *PAID, None, None),
+                (3, "2012-08-31 00:00:00", *PAID, None, None),
+                (4, "2012-07-01 00:00:00", "gsearch", "brand", None, None)]
+    views = [(10, "2012-06-01 00:00:00", 1, "/home"), (11, None, 1, "/lander-1"),
+             (12, "2012-06-01 00:02:00", 1, "/home?gclid=7"), (13, "2012-06-01 00:03:00", 1, "/home"),
+             (20, "2012-08-30 23:59:59", 2, "/products"), (21, "2013-01-01 00:00:00", 2, "/lander-1"),
+             (30, "2012-08-31 00:00:00", 3, "/home"), (40, "2012-07-01 00:00:00", 4, "/home")]
+    check(pages.session_landing_views(*_log(spark, sessions, views)), [
+        (1, 10, 4, "/home", T(2012, 6, 1)), (1, 10, 4, "/lander-1", None),
+        (1, 10, 4, "/home", T(2012, 6, 1, 0, 3)), (2, 20, 2, "/lander-1", T(2013, 1, 1))])
+
+
+def test_anchor_view_periods(spark):
+    views = [(10, "2012-10-06 00:00:01", 1, "/products"), (11, None, 1, "/products"),
+             (12, "2012-10-06 00:00:00", 1, "/products"), (13, "2013-01-05 23:59:59", 1, "/products"),
+             (14, "2013-01-06 00:00:00", 2, "/products"), (15, "2013-04-05 23:59:59", 2, "/products"),
+             (16, "2013-04-06 00:00:00", 2, "/products"), (17, "2013-02-01 00:00:00", 2, "/products/"),
+             (18, "2013-02-01 00:00:00", 2, "/products?gclid=7")]
+    before, after = "A.Pre_Product_2", "B.Post_Product_2"
+    check(paths.anchor_view_periods(_log(spark, fx.SESSIONS, views)[1]),
+          [(1, 10, before), (1, 13, before), (2, 14, after), (2, 15, after)])
