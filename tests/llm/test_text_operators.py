@@ -298,3 +298,56 @@ def test_samples_hold_each_text_once(spark):
     assert sorted(r["html"] for r in warc.payload_sample(pages, 1000).collect()) == ["copied", "other"]
     sample = language_id.labelled_sample(table(spark, texts), 1000)
     assert sorted(r["text"] for r in sample.collect()) == ["", "copied", "other"]
+
+
+def test_near_copies_in_many_blocks_equal_brute_force(spark):
+    """Two families of near copies, split into blocks: most members are like the centre, some
+    only like other members."""
+    rnd, texts = random.Random(1), []
+    for i in range(200):
+        text = [f"{'w' if i % 4 else 'v'}{n}" for n in range(120)]
+        for _ in range(rnd.choice([0, 1, 2, 4, 8])):
+            text[rnd.randrange(120)] = f"x{rnd.randrange(50)}"
+        texts.append(text)
+    sets, group = [set(zip(t, t[1:])) for t in texts], list(range(200))
+    for i in range(200):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = table(spark, [" ".join(t) for t in texts])
+    for block_shingles in (500, 1_000_000):
+        found = near_duplicates.find_near_duplicates(docs, 2, 80, block_shingles)
+        assert [r["component_id"] for r in found.orderBy("doc_id").collect()] == group
+
+
+def test_starts_of_documents_over_a_thousand_files_of_one_partition(spark):
+    folder = fresh_dir(spark, "many-token-files")
+    rows = [(i, bytes([i % 7, 0] * (i % 3 + 1))) for i in range(1100)]
+    tokens = spark.createDataFrame(rows, "doc_id long, ids binary").coalesce(1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        token_files.write_token_files(tokens, folder, "<u2", file_tokens=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    starts = {r["doc_id"]: r["start"] for r in token_files.read_token_files(spark, folder).collect()}
+    at = 0
+    for i, ids in rows:
+        assert starts[i] == at
+        at += len(ids) // 2
+
+
+def test_pipeline_stages_keep_the_documents_own_columns(spark, data_root):
+    import corpus_pipeline
+
+    folder, names = f"{data_root}/sf0.001", ("score", "n_removed", "n_lines", "lang_pred", "n_words")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name in names:
+        docs = docs.withColumn(name, (docs["doc_id"] * 3).cast("string"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        assert 0 < kept.count() <= docs.count()
+        for name in names:
+            assert kept.where(f"{name} <> cast(doc_id * 3 as string)").isEmpty()
