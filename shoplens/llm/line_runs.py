@@ -1,10 +1,12 @@
 """Removing passages that repeat earlier text, by winnowing over line hashes.
 
 From every line of a document, the shortest runs of lines onwards and backwards with enough
-words are windows. The line with the smallest hash in a window is its fingerprint, so any two documents
-that share a long enough passage share fingerprints. Each one points to the window's first
-occurrence in the corpus. From these positions the match is extended line by line in both
-directions, and the later copy of the run is deleted.
+words are windows. The line with the smallest hash in a window is its fingerprint. Neighbouring
+windows mostly choose the same line, so there are far fewer fingerprints than windows, and any
+two documents that share a long enough passage share fingerprints. Those that occur once in the
+corpus are dropped. A common line can be a fingerprint in many different passages, so the windows
+around the others tell which position holds the same passage first. From there the match is
+extended line by line in both directions, and the later copy of the run is deleted.
 """
 
 from __future__ import annotations
@@ -34,9 +36,9 @@ def line_hashes(text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
     return at, np.array(hashes, np.uint64), np.array(words, np.int64)
 
 
-def fingerprints(hashes: np.ndarray, words: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """For each window of at least ``min_words`` words: a key of its content and the position
-    of its smallest line hash."""
+def fingerprints(hashes: np.ndarray, words: np.ndarray, min_words: int) -> list[dict]:
+    """The lines that have the smallest hash in a window of at least ``min_words`` words: their
+    ``hash``, position (``line``) and a key of the content of each such window (``windows``)."""
     before = np.concatenate(([0], np.cumsum(words)))
     every = np.arange(len(words))
     # Shortest runs from each line onwards, and from each line backwards.
@@ -54,17 +56,21 @@ def fingerprints(hashes: np.ndarray, words: np.ndarray, min_words: int) -> list[
         back[0] = 1
         keys = mix((sums[ends] - sums[starts]) * np.cumprod(back)[starts]
                    + (ends - starts).astype(np.uint64))
-    return [(key, start + int(hashes[start:end].argmin()))
-            for key, start, end in zip(keys.view(np.int64).tolist(), starts.tolist(), ends.tolist())]
-
-
-def extend(anchors: list[int], shift: int, own: np.ndarray, source: np.ndarray) -> list[int]:
-    """Positions of ``own`` in the runs around ``anchors`` that equal ``source`` when moved
-    back by ``shift``."""
-    first, last = max(0, shift), min(len(own), len(source) + shift)
-    equal = own[first:last] == source[first - shift:last - shift]
+    chosen = {}
+    for key, start, end in zip(keys.view(np.int64).tolist(), starts.tolist(), ends.tolist()):
+        chosen.setdefault(start + int(hashes[start:end].argmin()), []).append(key)
+    signed = hashes.view(np.int64)
+    return [{"hash": int(signed[line]), "line": line, "windows": windows}
+            for line, windows in chosen.items()]
+
+
+def extend(anchors: list[int], first: int, own: np.ndarray, source: np.ndarray) -> list[int]:
+    """Positions of ``own`` in the runs around ``anchors`` that equal ``source``, whose first
+    line lies beside position ``first``."""
+    both = min(len(own) - first, len(source))
+    equal = own[first:first + both] == source[:both]
     # Between two differences lies one run; an anchor selects the run it is in.
-    gaps = np.concatenate(([-1], np.flatnonzero(~equal), [len(equal)]))
+    gaps = np.concatenate(([-1], np.flatnonzero(~equal), [both]))
     runs = np.unique(np.searchsorted(gaps, np.array(anchors) - first))
     return [i + first for r in runs for i in range(gaps[r - 1] + 1, gaps[r])]
 
@@ -82,13 +88,12 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     def make():
         def apply(batch):
-            out = {"at": [], "hashes": [], "windows": []}
+            out = {"at": [], "hashes": [], "fingerprints": []}
             for text in batch.column("text"):
                 at, hashes, words = line_hashes(text.as_py())
                 out["at"].append(at)
                 out["hashes"].append(hashes.view(np.int64))
-                out["windows"].append([{"key": k, "line": i}
-                                       for k, i in fingerprints(hashes, words, min_words)])
+                out["fingerprints"].append(fingerprints(hashes, words, min_words))
             return {"doc_id": batch.column("doc_id")} | out
 
         return apply
@@ -97,8 +102,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     lined = map_batches(
         docs.select("doc_id", "text").where("doc_id is not null and text is not null"), make,
         f"doc_id {kind}, at array<int>, hashes array<long>, "
-        "windows array<struct<key:long,line:int>>").checkpoint()
-    windows = lined.select("doc_id", F.inline("windows"))
+        "fingerprints array<struct<hash:long,line:int,windows:array<long>>>").checkpoint()
+    positions = lined.select("doc_id", F.inline("fingerprints"))
+    shared = positions.groupBy("hash").count().where("count > 1").select("hash")
+    windows = (positions.join(shared, "hash", "left_semi")
+               .select("doc_id", "line", F.explode("windows").alias("key")))
     firsts = (windows.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"),
                                          F.count(F.lit(1)).alias("copies"))
               .where("copies > 1").select("key", "first"))
@@ -107,16 +115,20 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
                         (F.col("line") - F.col("first.line")).alias("shift"))
                .agg(F.collect_set("line").alias("anchors")))
     sources = lined.select(F.col("doc_id").alias("source"), F.col("hashes").alias("source_hashes"))
+    # Of a long source, only the lines beside the document's own are passed on.
+    beside = F.slice("source_hashes", F.greatest(F.lit(0), -F.col("shift")) + 1, F.size("hashes"))
     matched = (matches.join(lined.select("doc_id", "at", "hashes"), "doc_id")
-               .join(sources, "source"))
+               .join(sources, "source")
+               .select("doc_id", "at", "anchors", "hashes", beside.alias("source_hashes"),
+                       F.greatest(F.lit(0), "shift").alias("first")))
 
     def extend_all():
         def apply(batch):
             rows = zip(*(batch.column(c).to_pylist()
-                         for c in ("at", "anchors", "shift", "hashes", "source_hashes")))
+                         for c in ("at", "anchors", "first", "hashes", "source_hashes")))
             return {"doc_id": batch.column("doc_id"), "lines": [
-                [at[i] for i in extend(anchors, shift, np.array(own), np.array(source))]
-                for at, anchors, shift, own, source in rows]}
+                [at[i] for i in extend(anchors, first, np.array(own), np.array(source))]
+                for at, anchors, first, own, source in rows]}
 
         return apply
 

@@ -111,6 +111,40 @@ def test_repeated_passages_are_deleted_where_they_come_later(spark):
     assert line_runs.remove_repeated_lines(table(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_lines_match_brute_force(spark):
+    rnd = random.Random(12)
+    stock = [words(rnd, rnd.randrange(1, 12)) for _ in range(12)]
+    passages = [[rnd.choice(stock) for _ in range(8)] for _ in range(6)]
+    docs = [sum((rnd.choice(passages)[rnd.randrange(3):] if rnd.random() < 0.5 else [rnd.choice(stock)]
+                 for _ in range(rnd.randrange(7))), []) for _ in range(80)]
+    expected = defaultdict(set)
+    for d, own in enumerate(docs):
+        for s, source in enumerate(docs[:d + 1]):
+            for shift in range(1 if s == d else 1 - len(source), len(own)):
+                run = []
+                for i in range(max(0, shift), len(own) + 1):
+                    if i < min(len(own), len(source) + shift) and own[i] == source[i - shift]:
+                        run.append(i)
+                        continue
+                    if sum(len(own[j].split()) for j in run) >= 20:
+                        expected[d].update(run)
+                    run = []
+    got = line_runs.repeated_lines(table(spark, ["\n".join(d) for d in docs]), min_words=20)
+    assert {r["doc_id"]: set(r["lines"]) for r in got.collect()} == expected
+
+
+def test_passages_share_few_fingerprints():
+    rnd = random.Random(13)
+    shared = [words(rnd, 5) for _ in range(200)]
+    found = []
+    for own in ([words(rnd, 5) for _ in range(7)], []):
+        _, hashes, sizes = line_runs.line_hashes("\n".join(own + shared))
+        found.append({p["hash"]: p for p in line_runs.fingerprints(hashes, sizes, 50)})
+    whole = found[1]
+    assert whole.keys() <= found[0].keys()
+    assert len(whole) < sum(len(p["windows"]) for p in whole.values()) / 3
+
+
 @pytest.mark.parametrize("count", [0, 1, 3, 4, 5, 1000])
 def test_ranks_of_every_length_survive_coding(count):
     ranks = np.random.default_rng(count).integers(0, 2**32, count, np.uint32) >> np.arange(
