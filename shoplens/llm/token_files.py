@@ -16,6 +16,7 @@ import os
 import struct
 from array import array
 from collections.abc import Iterator
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from shoplens.llm.binary_files import read_files, write_files
 
 MAGIC = b"TOKRANK1"
 HEADER = "<8sQQQQ"  # magic; numbers of ranks, documents, tokens, data bytes
+PUNCTUATION = punctuation.encode()
 NULL_ID = np.iinfo(np.int64).min
 # Bytes of each of the four ranks that a control byte describes, two bits for each.
 LENGTHS = np.array([[(c >> 2 * i & 3) + 1 for i in range(4)] for c in range(256)], np.uint8)
@@ -56,43 +58,58 @@ def decode_ranks(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarra
 
 
 class WordEncoder(dict):
-    """Ids of each white-space-delimited word, as bytes, remembered up to ``limit`` words.
+    """Ids of each white-space-delimited word, as bytes. About twice ``limit`` words are
+    remembered, those not used for longest are forgotten first.
 
     For tokenizers that split at white space and drop it, a text's ids are those of its
     words in order. They must also cut letters off closing punctuation and normalise Latin
     letters one by one. Most new words then need no more than a lookup of their letters'
     normal forms and the merging itself; all others go through the whole tokenizer.
+    A tokenizer that treats a sample text otherwise is refused.
     """
 
+    SAMPLE = "Two  naïve WORDS,\tÉté?! \"quoted\" (it's) 3.5%%\nword*** end... a_b word"
+
     def __init__(self, tokenizer, kind: str, limit: int = 200_000):
         super().__init__()
-        self.tokenizer, self.limit, self.pieces = tokenizer, limit, {}
+        self.tokenizer, self.limit, self.older, self.pieces = tokenizer, limit, {}, {}
         self.code = "H" if kind == "<u2" else "I"
         self.merge = tokenizer.model.tokenize
         self.letters = {c: self._normal(chr(c)) for c in range(256) if chr(c).isalpha()}
+        letters = ascii_letters.encode()
+        self.ascii = bytes.maketrans(letters, letters.decode().translate(self.letters).encode())
+        if b"".join(self[w] for w in self.SAMPLE.encode().split()) != self._encode(self.SAMPLE):
+            raise ValueError("the tokenizer doesn't encode texts word by word")
 
     def _normal(self, letter: str) -> str:
-        normal = self.tokenizer.normalizer.normalize_str(letter)
+        normal = self.tokenizer.normalizer.normalize_str(letter) if self.tokenizer.normalizer else letter
+        if self.tokenizer.pre_tokenizer is None:
+            return normal
         return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        self[word] = ids = self._ids(word.decode("utf-8", "replace"))
+        self[word] = ids = self.older.get(word) or self._ids(word)
         return ids
 
-    def _ids(self, word: str) -> bytes:
-        body = word.rstrip(".,:;!?")
-        if not body.isalpha() or not body.isascii() and max(body) > "ÿ":
-            return self._encode(word)
-        piece = body.translate(self.letters)
+    def _ids(self, word: bytes) -> bytes:
+        body = word.rstrip(PUNCTUATION)
+        if body.isalpha():  # of bytes: ASCII letters only
+            piece = body.translate(self.ascii).decode()
+        else:
+            text = body.decode("utf-8", "replace")
+            if not text.isalpha() or max(text) > "ÿ":
+                return self._encode(word.decode("utf-8", "replace"))
+            piece = text.translate(self.letters)
         ids = self.pieces.get(piece)
         if ids is None:
-            if len(self.pieces) >= 3 * self.limit:
+            if len(self.pieces) >= 2 * self.limit:
                 self.pieces.clear()
             merged = [token.id for token in self.merge(piece)]
             ids = self.pieces[piece] = array(self.code, merged).tobytes()
-        return ids if len(body) == len(word) else ids + self[word[len(body):].encode()]
+        return ids if len(body) == len(word) else ids + self[word[len(body):]]
 
     def _encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids

@@ -214,6 +214,23 @@ def test_pieces_equal_the_librarys(spark):
         assert got[i] == (ids, library.decode(ids))
 
 
+def test_words_encode_like_whole_texts_or_the_tokenizer_is_refused():
+    from tokenizers import Tokenizer
+
+    def load(name):
+        return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+    rnd, library = random.Random(14), load("word_bpe_49k.json")
+    encoder = token_files.WordEncoder(library, "<u2", limit=50)
+    parts = [*"abcÀéßÿZ'.,*_\"<|>=", "'s", "'LL", "1", "\u0301", "\u0338", "漢", "’", "<|endoftext|>"]
+    for _ in range(3000):
+        text = " ".join("".join(rnd.choices(parts, k=rnd.randrange(1, 7))) for _ in range(3))
+        ids = np.frombuffer(b"".join(encoder[w] for w in text.encode().split()), "<u2")
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    with pytest.raises(ValueError):  # this one keeps the space before a word
+        token_files.WordEncoder(load("byte_bpe_50k.json"), "<u2")
+
+
 @pytest.mark.parametrize("digest_bits", [256, 4])
 def test_exact_copies_even_if_digests_clash(spark, digest_bits):
     def digest(text):
