@@ -1,9 +1,11 @@
 """Toxicity scores from a small convolutional text classifier, trained in numpy.
 
-Words are hashed to rows of an embedding table. Filters of several widths slide over the
-text, each keeps its strongest response (max pooling), and a logistic unit weighs them. One
-embedding dimension starts as the word's log-odds of appearing in toxic text, which gives
-the filters something to find from the first step. Models that leave out a part of the
+The first letters of each word, which its inflected forms share, are hashed to a row of an
+embedding table. Filters of several widths slide over the text, which is cut into segments of
+similar length. Each filter keeps its strongest response in every segment (max pooling); a
+logistic unit weighs the strongest of these and their mean, as one insult in a long text says
+less than one in every paragraph. One embedding dimension starts as the log-odds of appearing
+in toxic text, which gives the filters something to find from the first step. Models that leave out a part of the
 examples score that part, which calibrates the scores to the true share of toxic texts. Each
 language's threshold weighs missed toxic against lost clean texts among all labelled ones.
 """
@@ -25,14 +27,39 @@ BUCKETS = 1 << 17
 DIMENSIONS = 16
 WIDTHS = (1, 2, 3)
 FILTERS = 8
+SEGMENT = 64  # words in a segment, at most
+STEM = 5  # letters of a word that count
 FOLDS = 4
 LEVELS = 10_000  # scores are counted in steps of 1 / LEVELS to choose thresholds
 
 
-def word_rows(hashes: WordHashes, text: str | None) -> np.ndarray:
-    """Embedding rows of the words of ``text``, and enough padding for the widest filter."""
+class StemHashes(WordHashes):
+    """Hash of the first ``STEM`` letters per word."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = super().__missing__(word.decode("utf-8", "replace")[:STEM].encode())
+        self[word] = value
+        return value
+
+
+def word_rows(hashes: StemHashes, text: str | None) -> np.ndarray:
+    """Embedding rows of the words of ``text``, padded to segments of equal length, and enough
+    padding behind them for the widest filter."""
     rows = hashes.of(split_words(text, ALPHANUMERIC)) % np.uint64(BUCKETS)
-    return np.concatenate((rows.astype(np.int32), np.full(max(WIDTHS), BUCKETS, np.int32)))
+    parts = max(1, -(-len(rows) // SEGMENT))
+    padded = np.full(max(1, -(-len(rows) // parts)) * parts + max(WIDTHS) - 1, BUCKETS, np.int32)
+    padded[:len(rows)] = rows
+    return padded
+
+
+def in_segments(values: np.ndarray, columns: int = FILTERS) -> np.ndarray:
+    """Values at each word as (segment, word, column)."""
+    return values.reshape(-(-len(values) // SEGMENT), -1, columns)
+
+
+def summary(pooled: np.ndarray) -> np.ndarray:
+    """What the logistic unit gets of the filters' strongest responses per segment."""
+    return np.concatenate((pooled.max(axis=0), pooled.mean(axis=0)))
 
 
 @dataclass
@@ -52,15 +79,15 @@ class ToxicityModel:
 
     @staticmethod
     def pool(responses: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
-        """The strongest response of every filter."""
-        best, at = [], 0
+        """The :func:`summary` of the strongest response of every filter in every segment."""
+        best, at, count = [], 0, len(rows) - max(WIDTHS) + 1
         for width in WIDTHS:
-            total = responses[at][rows[:len(rows) - width + 1]]
+            total = responses[at][rows[:count]]
             for i in range(1, width):
-                total += responses[at + i][rows[i:len(rows) - width + 1 + i]]
-            best.append(total.max(axis=0))
+                total += responses[at + i][rows[i:count + i]]
+            best.append(in_segments(total).max(axis=1))
             at += width
-        return np.maximum(np.concatenate(best), 0)
+        return summary(np.maximum(np.concatenate(best, axis=1), 0))
 
     def logit(self, pooled: np.ndarray) -> np.ndarray:
         return self.scale * (pooled @ self.weights + self.bias) + self.shift
@@ -71,22 +98,26 @@ def sigmoid(x):
 
 
 def initial_model(texts: list[np.ndarray], toxic: np.ndarray, random) -> ToxicityModel:
-    seen = np.ones((2, BUCKETS + 1))
+    # The share of a text's segments that hold a word, added up over the texts of each class.
+    seen = np.zeros((2, BUCKETS + 1))
     for rows, label in zip(texts, toxic):
-        seen[int(label), np.unique(rows)] += 1
-    odds = np.log(seen[1] / (toxic.sum() + 2)) - np.log(seen[0] / ((1 - toxic).sum() + 2))
+        parts = in_segments(rows[:1 - max(WIDTHS)], 1)[:, :, 0]
+        for part in parts:
+            seen[int(label), np.unique(part)] += 1 / len(parts)
+    odds = np.log((seen[1] + 0.3) / (toxic.sum() + 2)) - np.log((seen[0] + 0.3) / ((1 - toxic).sum() + 2))
     # A word never seen says nothing, whatever the sizes of the two classes.
-    odds[seen.sum(axis=0) == 2] = 0
+    odds[seen.sum(axis=0) == 0] = 0
     words = random.normal(0, 0.05, (BUCKETS + 1, DIMENSIONS)).astype(np.float32)
     words[:, 0] = odds
     words[BUCKETS] = 0
     filters = [random.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
     for width, kernel in zip(WIDTHS, filters):
         kernel[:, 0] += 1 / width
-    return ToxicityModel(words, filters, np.full(len(WIDTHS) * FILTERS, 0.1, np.float32), -2.0)
+    weights = np.full(2 * len(WIDTHS) * FILTERS, 0.05, np.float32)
+    return ToxicityModel(words, filters, weights, -2.0)
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, batch: int = 32,
+def fit(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 2, batch: int = 32,
         rate: float = 0.02, seed: int = 1) -> ToxicityModel:
     """Train on ``texts`` (see :func:`word_rows`) with AdaGrad."""
     random = np.random.default_rng(seed)
@@ -95,19 +126,26 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, batch: int
     square_bias = 1e-2
     for _ in range(epochs if texts else 0):
         for chosen in np.array_split(random.permutation(len(texts)), -(-len(texts) // batch)):
-            pooled = np.zeros((len(chosen), len(model.weights)), np.float32)
-            found = np.zeros((len(chosen), len(model.weights), max(WIDTHS)), np.int64)
-            for n, rows in enumerate(texts[i] for i in chosen):
-                vectors = model.words[rows]
-                for k, (width, kernel) in enumerate(zip(WIDTHS, model.filters)):
-                    out = sum(vectors[j:len(rows) - width + 1 + j] @ kernel[j] for j in range(width))
-                    at, own = out.argmax(axis=0), slice(k * FILTERS, (k + 1) * FILTERS)
-                    pooled[n, own] = out[at, np.arange(FILTERS)]
-                    found[n, own] = rows[np.minimum(at[:, None] + np.arange(max(WIDTHS)), len(rows) - 1)]
-            active = pooled > 0
-            pooled *= active
+            inputs, strongest, found = [], [], []
+            for rows in (texts[i] for i in chosen):
+                vectors, count = model.words[rows], len(rows) - max(WIDTHS) + 1
+                best, where = [], []
+                for width, kernel in zip(WIDTHS, model.filters):
+                    out = in_segments(sum(vectors[j:count + j] @ kernel[j] for j in range(width)))
+                    at = out.argmax(axis=1)
+                    best.append(np.take_along_axis(out, at[:, None], axis=1)[:, 0])
+                    where.append(at + np.arange(len(out))[:, None] * out.shape[1])
+                best, where = np.concatenate(best, axis=1), np.concatenate(where, axis=1)
+                inputs.append(summary(np.maximum(best, 0)))
+                strongest.append((best > 0) * np.stack((best == best.max(axis=0),
+                                                        np.full(best.shape, 1 / len(best)))))
+                found.append(rows[where[:, :, None] + np.arange(max(WIDTHS))])
+            pooled = np.array(inputs)
             error = (sigmoid(pooled @ model.weights + model.bias) - toxic[chosen]) / len(chosen)
-            back = error[:, None] * model.weights * active
+            # How much each segment's strongest response adds to the error, per filter.
+            back = np.concatenate([e * (model.weights.reshape(2, 1, -1) * s).sum(axis=0)
+                                   for e, s in zip(error, strongest)])
+            found = np.concatenate(found)
             steps = [np.zeros_like(k) for k in model.filters]
             changes, changed = [], []
             for k, (width, kernel) in enumerate(zip(WIDTHS, model.filters)):
@@ -117,9 +155,10 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, batch: int
                     steps[k][j] = np.einsum("nf,nfd->df", back[:, own], model.words[rows])
                     changes.append((back[:, own, None] * kernel[j].T).reshape(-1, DIMENSIONS))
                     changed.append(rows.reshape(-1))
-            rows, place = np.unique(np.concatenate(changed), return_inverse=True)
-            step = np.zeros((len(rows), DIMENSIONS), np.float32)
-            np.add.at(step, place, np.concatenate(changes))
+            changed = np.concatenate(changed)
+            order = np.argsort(changed, kind="stable")
+            rows, starts = np.unique(changed[order], return_index=True)
+            step = np.add.reduceat(np.concatenate(changes)[order], starts)
             step[rows == BUCKETS] = 0
             squares[0][rows] += step ** 2
             model.words[rows] -= rate * step / np.sqrt(squares[0][rows])
@@ -134,7 +173,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, epochs: int = 4, batch: int
 
 def calibrate(model: ToxicityModel, raw: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> None:
     """Set the model's calibration from responses to texts not trained on. ``weight`` undoes
-    the sampling of the classes."""
+    the sampling of the classes and says how much a text of each matters."""
     both = np.array([1.0, 0.0])
     for _ in range(50):
         chance = sigmoid(both[0] * raw + both[1])
@@ -212,7 +251,7 @@ def train_and_score(docs: DataFrame, labels: DataFrame, documents_per_class: int
     chosen = F.broadcast(labels.where(in_sample))
 
     def make():
-        hashes = worker_object(("word hashes",), WordHashes)
+        hashes = worker_object(("stem hashes",), StemHashes)
         return lambda batch: {name: batch.column(name) for name in ("doc_id", "toxic", "lang")} | {
             "rows": [word_rows(hashes, t.as_py()).tobytes() for t in batch.column("text")]}
 
@@ -223,7 +262,8 @@ def train_and_score(docs: DataFrame, labels: DataFrame, documents_per_class: int
     sample.sort(key=lambda r: (r["doc_id"], bytes(r["rows"])))
     texts = [np.frombuffer(r["rows"], np.int32) for r in sample]
     toxic = np.array([r["toxic"] for r in sample], float)
-    model, scores = cross_fit(texts, toxic, np.where(toxic == 1, 1 / share[1], 1 / share[0]))
+    weight = np.where(toxic == 1, clean_per_toxic / share[1], 1 / share[0])
+    model, scores = cross_fit(texts, toxic, weight)
     levels = np.rint(LEVELS * scores).astype(int).tolist()
     counts = Counter((r["lang"], level, r["toxic"]) for r, level in zip(sample, levels))
     folder = fresh_dir(docs.sparkSession, "toxicity-scores")
@@ -254,7 +294,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, *keep: str | Column)
     names = kept.columns[1:]
 
     def make():
-        hashes = worker_object(("word hashes",), WordHashes)
+        hashes = worker_object(("stem hashes",), StemHashes)
         responses = model.responses()
 
         def apply(batch):

@@ -74,6 +74,33 @@ def test_toxic_texts_are_dropped_where_their_scores_are_low(spark):
     assert sum((i in dropped) == toxic[i] for i in unseen) >= 0.95 * len(unseen)
 
 
+def test_unseen_forms_of_toxic_words_count_by_their_density():
+    random = np.random.default_rng(3)
+
+    def text(endings, every):
+        words = [f"w{n}" for n in random.integers(0, 300, 640)]
+        # Made up for the test: toxic texts use "scoundr..." often, clean ones once.
+        words[5::every] = [f"scoundr{random.choice(endings)}" for _ in words[5::every]]
+        return " ".join(words)
+
+    hashes = toxicity.StemHashes()
+    toxic = np.arange(240) % 3 == 0
+    texts = [toxicity.word_rows(hashes, text(["el", "els"], 40 if t else 640)) for t in toxic]
+    model, _ = toxicity.cross_fit(texts, toxic.astype(float), np.ones(240))
+    responses = model.responses()
+    scores = [toxicity.sigmoid(model.logit(model.pool(responses, toxicity.word_rows(
+        hashes, text(["elly", "elish"], every))))) for every in (40, 640) for _ in range(20)]
+    assert min(scores[:20]) > 0.5 > max(scores[20:])
+
+
+@pytest.mark.parametrize("words", [0, 1, 63, 64, 65, 127, 129, 1000])
+def test_every_word_lies_in_one_segment(words):
+    rows = toxicity.word_rows(toxicity.StemHashes(), "a " * words)
+    parts = toxicity.in_segments(rows[:1 - max(toxicity.WIDTHS)], 1)
+    assert (parts != toxicity.BUCKETS).sum() == words
+    assert len(parts) == max(1, -(-words // toxicity.SEGMENT)) and parts.shape[1] <= toxicity.SEGMENT
+
+
 @pytest.mark.parametrize("clean_per_toxic, threshold", [(1, 0.30005), (3, 0.10005)])
 def test_threshold_weighs_missed_toxic_against_lost_clean_texts(clean_per_toxic, threshold):
     clean, toxic = {1000: 90, 2000: 4, 3000: 4, 9000: 1}, {2000: 3, 4000: 9}
