@@ -7,12 +7,17 @@ orders a whole visit inside one task: a visit may hold a large share of all view
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.columns import PVID, SID, URL
 
+# Bounds the memory of a task that puts views in order. Partitions sized by their shuffled
+# bytes don't: page URLs repeat, so a few bytes unpack to hundreds in memory.
+VIEWS_PER_TASK = 400_000
+
 
 def first_anchors(anchors: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and visit, the smallest anchor view id: ``anchor_pv``."""
@@ -31,29 +36,34 @@ def next_view(views: DataFrame, firsts: DataFrame, groups: Sequence[str]) -> Dat
     are linked at all.
     """
     visited = views.join(firsts.select(SID).distinct(), SID, "left_semi")
-    steps = view_transitions(visited).select(
+    steps = view_transitions(visited, within=views).select(
         SID, F.col(PVID).alias("anchor_pv"), F.col("to_pv").alias("next_pv"),
         F.col("to_url").alias("next_url"))
     return firsts.select(*groups, SID, "anchor_pv").join(steps, [SID, "anchor_pv"], "left")
 
 
-def visit_runs(views: DataFrame, *columns) -> DataFrame:
+def visit_runs(views: DataFrame, *columns, within: DataFrame | None = None) -> DataFrame:
     """Distinct views cut into runs by view id.
 
     Each row carries ``_run``, which never decreases with the view id: the id range of all
-    views is cut into equal parts, a few per shuffle partition. A long visit spans many
-    runs, so per-visit ordered work can be done per run and stitched together from small
-    per-run summaries. The run follows from the id alone, so a recomputed task agrees with
-    the others and nothing has to be written in between.
+    views is cut into equal parts, a few per task. A long visit spans many runs, so per-visit
+    ordered work can be done per run and stitched together from small per-run summaries. The
+    run follows from the id alone, so a recomputed task agrees with the others and nothing
+    has to be written in between.
+
+    There are as many tasks as keep each at about ``VIEWS_PER_TASK`` views. Number and id range
+    are those of ``within``, a table that holds all of ``views`` and is cheaper to read.
     """
-    parts = 4 * int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    low, high = views.agg(F.min(PVID)).scalar(), views.agg(F.max(PVID)).scalar()
-    run = F.floor((F.col(PVID) - low) / (high - low + 1) * parts).cast("int")
+    whole = views if within is None else within
+    rows, low, high = whole.agg(F.count(F.lit(1)), F.min(PVID), F.max(PVID)).first()
+    tasks = max(views.sparkSession.sparkContext.defaultParallelism, ceil(rows / VIEWS_PER_TASK))
+    span = high - low + 1 if rows else 1
+    run = F.floor((F.col(PVID) - F.lit(low)) / F.lit(span) * (4 * tasks)).cast("int")
     return (views.select(SID, PVID, URL, *columns).withColumn("_run", run)
-            .repartition("_run", SID).distinct())
+            .repartition(tasks, "_run", SID).distinct())
 
 
-def view_transitions(views: DataFrame) -> DataFrame:
+def view_transitions(views: DataFrame, within: DataFrame | None = None) -> DataFrame:
     """Every distinct view with the id and URL of the next view of its visit.
 
     Columns: visit id, view id, ``from_url``, ``to_pv`` and ``to_url`` (both NULL for a
@@ -61,7 +71,7 @@ def view_transitions(views: DataFrame) -> DataFrame:
     (see :func:`visit_runs`); the last view of a run is then linked to the first view of
     the visit's next run through a per-run summary, so no task ever orders a whole visit.
     """
-    runs = visit_runs(views)
+    runs = visit_runs(views, within=within)
     in_run = Window.partitionBy("_run", SID).orderBy(PVID)
     inner = (runs.withColumn("to_pv", F.lead(PVID).over(in_run))
              .withColumn("to_url", F.lead(URL).over(in_run))

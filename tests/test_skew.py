@@ -7,7 +7,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shoplens.operators.paths import first_anchors, next_view, view_transitions
+from shoplens.operators import paths
+from shoplens.operators.paths import first_anchors, next_view, view_transitions, visit_runs
 from shoplens.sources.schemas import SCHEMAS
 
 URLS = ["/home", "/products", "/cart", "/lander-1", "/the-original-mr-fuzzy"]
@@ -95,3 +96,11 @@ def test_views_after_anchors_counts_pairs_with_a_hot_visit(spark):
                 if not later:
                     want[(visit, names[url], None)] += 1
     assert got == want
+
+
+def test_views_per_task_stay_bounded_as_the_log_grows(spark, monkeypatch):
+    monkeypatch.setattr(paths, "VIEWS_PER_TASK", 200)
+    for n_hot in (3000, 12000):
+        views = spark.createDataFrame(_log(n_hot), SCHEMAS["website_pageviews"])
+        held = visit_runs(views).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert held < 3 * 200
