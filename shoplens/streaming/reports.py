@@ -7,6 +7,9 @@ in their own week, month or visit however late they are, so no watermark drops s
 deduplication state grows with the number of distinct keys and is kept in the
 configured state store (RocksDB in the recommended settings). A checkpoint folder makes
 a stopped job resume where it left off without losing or double counting rows.
+
+The per-visit funnel keeps its views in files instead: a state store with an entry per view
+costs many times what sorting the views does.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from pyspark.sql.types import (
 
 from shoplens.functions import rate, week_start
 from shoplens.operators.columns import COGS, ORDER, PRICE, PVID, SID, TS, URL
+from shoplens.operators.paths import visit_runs
 from shoplens.plans import params as P
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.streaming.changelog import current_state, writer
@@ -76,12 +80,16 @@ class StreamJob:
         later resumes from the checkpoint."""
         updates = self.build(read_stream(spark, self.table, source, max_files_per_trigger))
         query = (updates.writeStream.outputMode("update")
-                 .foreachBatch(writer(f"{out_dir}/table"))
+                 .foreachBatch(self.writer(spark, out_dir))
                  .option("checkpointLocation", f"{out_dir}/checkpoint")
                  .queryName(f"{self.name}_{os.path.basename(out_dir)}"))
         query = query.trigger(availableNow=True) if available_now else query
         return query.start()
 
+    def writer(self, spark: SparkSession, out_dir: str) -> callable:
+        """What each micro-batch of ``build`` is handed to."""
+        return writer(f"{out_dir}/table")
+
     def run(self, spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
             max_files_per_trigger: int | None = None, timeout: float | None = None) -> None:
         """:meth:`start`, then with ``available_now`` wait until every present file
@@ -131,14 +139,40 @@ VISIT_FUNNEL = {
 }
 
 
-def _visit_funnel(stream: DataFrame) -> DataFrame:
-    views = stream.select(PVID, SID, URL).dropDuplicates([PVID])
+def _visit_funnel(views: DataFrame) -> DataFrame:
+    """The funnel row of each visit, from its distinct views."""
     return (views.groupBy(SID)
             .agg(F.count(F.lit(1)).alias("n_views"),
                  *[F.bool_or(F.col(URL).isin(urls)).alias(flag)
                    for flag, urls in VISIT_FUNNEL.items()]))
 
 
+class VisitFunnelJob(StreamJob):
+    """Keeps the views seen so far in ``<out_dir>/views``, a folder per micro-batch.
+
+    A micro-batch adds its distinct views, then writes the rows of its visits anew from all
+    their views. Of earlier views it reads those in the range of its visit ids, so batches of
+    recent visits skip most of the history. A replayed micro-batch overwrites its own folders.
+    """
+
+    def writer(self, spark: SparkSession, out_dir: str) -> callable:
+        write_rows, folder = writer(f"{out_dir}/table"), f"{out_dir}/views"
+        schema = StructType([StructField(SID, LongType()), StructField(PVID, LongType()),
+                             StructField(URL, StringType()), StructField("batch_id", LongType())])
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            writer(folder)(visit_runs(batch).select(SID, PVID, URL), batch_id)
+            log = spark.read.schema(schema).parquet(folder)
+            views = log.where(F.col("batch_id") == batch_id).drop("batch_id")
+            if batch_id > 0:
+                low, high = views.agg(F.min(SID), F.max(SID)).first()
+                earlier = log.where((F.col("batch_id") < batch_id) & F.col(SID).between(low, high))
+                known = earlier.drop("batch_id").join(views.select(SID).distinct(), SID, "left_semi")
+                views = views.unionByName(known).distinct()
+            write_rows(_visit_funnel(views), batch_id)
+        return write_batch
+
+
 WEEKLY_SESSIONS_BY_DEVICE = StreamJob(
     "weekly_sessions_by_device", "website_sessions", ("week_start",),
     StructType([StructField("week_start", DateType()),
@@ -165,11 +199,11 @@ MONTHLY_SALES = StreamJob(
                 StructField("total_margin", DecimalType(23, 2))]),
     _monthly_sales)
 
-VISIT_FUNNEL_FLAGS = StreamJob(
+VISIT_FUNNEL_FLAGS = VisitFunnelJob(
     "visit_funnel", "website_pageviews", (SID,),
     StructType([StructField(SID, LongType()), StructField("n_views", LongType())]
                + [StructField(flag, BooleanType()) for flag in VISIT_FUNNEL]),
-    _visit_funnel)
+    lambda stream: stream.select(SID, PVID, URL))
 
 
 def top_pages_result(spark: SparkSession, out_dir: str) -> DataFrame:

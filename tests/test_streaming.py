@@ -3,6 +3,7 @@ to the batch computation."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 from decimal import Decimal
 
@@ -111,3 +112,12 @@ def test_monthly_sales_stream(spark):
 def test_empty_changelog_reads_as_empty_table(spark):
     out = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     assert streams.MONTHLY_SALES.result(spark, out).count() == 0
+
+
+def test_session_funnel_stream_needs_no_state_store(spark):
+    folder, add = _landing(spark, "website_pageviews", _views_in_arrival_order())
+    out = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    add(4)
+    streams.VISIT_FUNNEL_FLAGS.run(spark, folder, out, max_files_per_trigger=2)
+    assert os.path.isdir(f"{out}/checkpoint/commits")
+    assert not os.path.exists(f"{out}/checkpoint/state")
