@@ -36,8 +36,9 @@ def write_daily_reach(views: DataFrame, users: DataFrame, folder: str) -> DataFr
     _numbered(firsts, "_first", "_user").write.parquet(f"{folder}/users")
     numbers = visits.join(spark.read.parquet(f"{folder}/users").select(USER, "_user"), USER, "left")
 
-    # At most one row per visit, page and day, however many views a visit has.
-    days = views.select(SID, F.to_date(TS).alias("day"), URL).distinct()
+    # Views of a page on the same day set the same bit. Making them distinct before the join would
+    # shuffle them twice, and in an order that compresses badly.
+    days = views.select(SID, F.to_date(TS).alias("day"), URL)
     who = F.inline(F.array(*[F.struct(F.lit(name).alias("who"), F.col(column).alias("n"))
                              for name, column in (("sessions", "_session"), ("users", "_user"))]))
     bit = F.expr(f"shiftleft(1L, int(n % {WORD}))")

@@ -232,10 +232,14 @@ def page_reach(reach: DataFrame) -> DataFrame:
     periods = [F.struct(F.lit(name).alias("grain"), start.alias("period_start"))
                for name, start in grains.items()]
     every = F.struct(F.lit("all").alias("grain"), F.lit(None).cast("date").alias("period_start"))
-    dated = reach.select("*", F.inline(F.array(every, *periods))).where(
-        "grain = 'all' or period_start is not null")
-    pages = count_reach(dated, "grain", "period_start", URL)
-    site = count_reach(dated, "grain", "period_start").withColumn(URL, F.lit(None).cast("string"))
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.inline(F.array(every, *periods))).where(
+            "grain = 'all' or period_start is not null")
+
+    # Bitmaps are brought together before they are repeated for each period, not after.
+    pages = count_reach(dated(reach.repartition(URL, "who", "word")), "grain", "period_start", URL)
+    site = count_reach(dated(reach), "grain", "period_start").withColumn(URL, F.lit(None).cast("string"))
     return pages.unionByName(site)
 
 

@@ -70,3 +70,9 @@ def test_next_view_is_keyed_on_visit_and_view(spark, small, name):
     for line in plan.splitlines():
         if "Join condition" in line and "None" not in line:
             assert "website_pageview_id" not in line and "_pv" not in line, f"{name}: {line}"
+
+
+def test_page_reach_shuffles_page_bitmaps_once_for_all_periods(spark, small):
+    plan = plan_of(jobs.page_reach(spark, small))
+    assert re.search(r"hashpartitioning\(pageview_url#\d+, who#\d+, word#\d+L?,", plan)
+    assert not re.search(r"hashpartitioning\(grain#\d+, period_start#\d+, pageview_url#\d+, who", plan)
