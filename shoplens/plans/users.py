@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from shoplens.plans import params as P
 
 _CHANNEL = ["utm_source", "utm_campaign"]
 _MONEY = "decimal(22,2)"
+# Bounds the memory of a task that puts visits in order.
+VISITS_PER_TASK = 400_000
 
 
 def repeat_visit_conversion(sessions: DataFrame, users: DataFrame, orders: DataFrame) -> DataFrame:
@@ -65,9 +69,13 @@ def channel_attribution(sessions: DataFrame, users: DataFrame, orders: DataFrame
     The n-th visit's order gives 1/n to each visit up to the n-th, so a visit earns the sum
     of these parts over its own and all later visits. Places and sums are taken within a
     user's day and completed by per-day totals: a user with very many visits is spread over
-    as many tasks as days, and no order is joined to its visits.
+    as many tasks as days, and no order is joined to its visits. There are as many tasks as keep
+    each at about ``VISITS_PER_TASK`` visits.
     """
     known = F.col(USER).isNotNull()
+    tasks = max(sessions.sparkSession.sparkContext.defaultParallelism,
+                ceil(sessions.count() / VISITS_PER_TASK))
+    sessions, users, orders = [t.repartition(tasks, SID) for t in (sessions, users, orders)]
     visits = (distinct_visits(sessions, TS, *_CHANNEL)
               .join(visit_users(users), SID, "left").join(visit_orders(orders), SID, "left")
               .select(SID, TS, *_CHANNEL, known.alias("_known"),
@@ -75,10 +83,12 @@ def channel_attribution(sessions: DataFrame, users: DataFrame, orders: DataFrame
                       F.coalesce("orders", F.lit(0)).alias("orders"),
                       F.coalesce("revenue", F.lit(0)).cast(_MONEY).alias("revenue")))
     buyer, day = ["_known", "_buyer"], ["_known", "_buyer", "_day"]
+    visits = visits.repartition(tasks, *day)
     totals = Window.partitionBy(*buyer).rowsBetween(Window.unboundedPreceding, -1)
 
-    earlier = visits.groupBy(*day).agg(F.count(F.lit(1)).alias("_n")).select(
-        *day, F.coalesce(F.sum("_n").over(totals.orderBy("_day")), F.lit(0)).alias("_before"))
+    earlier = (visits.groupBy(*day).agg(F.count(F.lit(1)).alias("_n")).repartition(tasks, *buyer)
+               .select(*day, F.coalesce(F.sum("_n").over(totals.orderBy("_day")), F.lit(0))
+                       .alias("_before")).repartition(tasks, *day))
     place = F.row_number().over(Window.partitionBy(*day).orderBy(TS, SID)) + F.col("_before")
     parts = (visits.join(earlier, day).withColumn("_place", place)
              .withColumn("_orders", F.col("orders") / F.col("_place"))
@@ -86,8 +96,9 @@ def channel_attribution(sessions: DataFrame, users: DataFrame, orders: DataFrame
 
     newest_first = totals.orderBy(F.desc("_day"))
     later = (parts.groupBy(*day).agg(F.sum("_orders").alias("_o"), F.sum("_revenue").alias("_r"))
+             .repartition(tasks, *buyer)
              .select(*day, *[F.coalesce(F.sum(c).over(newest_first), F.lit(0.0)).alias(f"_later{c}")
-                             for c in ("_o", "_r")]))
+                             for c in ("_o", "_r")]).repartition(tasks, *day))
     same_day = (Window.partitionBy(*day).orderBy(F.desc(TS), F.desc(SID))
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     shared = (parts.withColumn("_o", F.sum("_orders").over(same_day))

@@ -11,6 +11,7 @@ import re
 import pytest
 
 from shoplens import jobs
+from shoplens.plans import users
 
 BATCH_JOBS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -76,3 +77,10 @@ def test_page_reach_shuffles_page_bitmaps_once_for_all_periods(spark, small):
     plan = plan_of(jobs.page_reach(spark, small))
     assert re.search(r"hashpartitioning\(pageview_url#\d+, who#\d+, word#\d+L?,", plan)
     assert not re.search(r"hashpartitioning\(grain#\d+, period_start#\d+, pageview_url#\d+, who", plan)
+
+
+def test_channel_attribution_has_more_tasks_for_more_visits(spark, small, monkeypatch):
+    monkeypatch.setattr(users, "VISITS_PER_TASK", 50)
+    visits = spark.read.parquet(f"{small}/website_sessions.parquet").count()
+    plan = plan_of(jobs.channel_attribution(spark, small))
+    assert f", {-(-visits // 50)}), REPARTITION_BY_NUM" in plan
