@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,13 +37,28 @@ def next_view(views: DataFrame, firsts: DataFrame, groups: Sequence[str]) -> Dat
     are linked at all.
     """
     visited = views.join(firsts.select(SID).distinct(), SID, "left_semi")
-    steps = view_transitions(visited, within=views).select(
+    steps = view_transitions(visited, id_range(views)).select(
         SID, F.col(PVID).alias("anchor_pv"), F.col("to_pv").alias("next_pv"),
         F.col("to_url").alias("next_url"))
     return firsts.select(*groups, SID, "anchor_pv").join(steps, [SID, "anchor_pv"], "left")
 
 
-def visit_runs(views: DataFrame, *columns, within: DataFrame | None = None) -> DataFrame:
+class IdRange(NamedTuple):
+    """The view ids of a table, and the ``tasks`` that hold about ``VIEWS_PER_TASK`` views each."""
+
+    tasks: int
+    low: int
+    span: int
+
+
+def id_range(views: DataFrame) -> IdRange:
+    """Reads all view ids once. Steps that move views or visits between tasks use ``tasks``."""
+    rows, low, high = views.agg(F.count(F.lit(1)), F.min(PVID), F.max(PVID)).first()
+    tasks = max(views.sparkSession.sparkContext.defaultParallelism, ceil(rows / VIEWS_PER_TASK))
+    return IdRange(tasks, low, high - low + 1 if rows else 1)
+
+
+def visit_runs(views: DataFrame, *columns, ids: IdRange | None = None) -> DataFrame:
     """Distinct views cut into runs by view id.
 
     Each row carries ``_run``, which never decreases with the view id: the id range of all
@@ -51,42 +67,69 @@ def visit_runs(views: DataFrame, *columns, within: DataFrame | None = None) -> D
     run follows from the id alone, so a recomputed task agrees with the others and nothing
     has to be written in between.
 
-    There are as many tasks as keep each at about ``VIEWS_PER_TASK`` views. Number and id range
-    are those of ``within``, a table that holds all of ``views`` and is cheaper to read.
+    There are as many tasks as keep each at about ``VIEWS_PER_TASK`` views. ``ids`` is the
+    :func:`id_range` of ``views``, if it is known.
     """
-    whole = views if within is None else within
-    rows, low, high = whole.agg(F.count(F.lit(1)), F.min(PVID), F.max(PVID)).first()
-    tasks = max(views.sparkSession.sparkContext.defaultParallelism, ceil(rows / VIEWS_PER_TASK))
-    span = high - low + 1 if rows else 1
+    tasks, low, span = ids or id_range(views)
     run = F.floor((F.col(PVID) - F.lit(low)) / F.lit(span) * (4 * tasks)).cast("int")
     return (views.select(SID, PVID, URL, *columns).withColumn("_run", run)
             .repartition(tasks, "_run", SID).distinct())
 
 
-def view_transitions(views: DataFrame, within: DataFrame | None = None) -> DataFrame:
-    """Every distinct view with the id and URL of the next view of its visit.
+def _links(views: DataFrame, ids: IdRange) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`view_transitions` inside runs, with their ``_run``, and between runs.
 
-    Columns: visit id, view id, ``from_url``, ``to_pv`` and ``to_url`` (both NULL for a
-    visit's last view). A window ordered by view id links the views inside each run
-    (see :func:`visit_runs`); the last view of a run is then linked to the first view of
-    the visit's next run through a per-run summary, so no task ever orders a whole visit.
+    Rows of a visit's run, and then a visit's rows, are in one task.
     """
-    runs = visit_runs(views, within=within)
+    runs = visit_runs(views, ids=ids)
     in_run = Window.partitionBy("_run", SID).orderBy(PVID)
     inner = (runs.withColumn("to_pv", F.lead(PVID).over(in_run))
              .withColumn("to_url", F.lead(URL).over(in_run))
              .where(F.col("to_pv").isNotNull()))
     summary = (runs.groupBy("_run", SID)
                .agg(F.min(PVID).alias("_first_pv"), F.min_by(URL, PVID).alias("_first_url"),
-                    F.max(PVID).alias("_last_pv"), F.max_by(URL, PVID).alias("_last_url")))
+                    F.max(PVID).alias("_last_pv"), F.max_by(URL, PVID).alias("_last_url"))
+               .repartition(ids.tasks, SID))
     by_visit = Window.partitionBy(SID).orderBy("_run")
-    boundary = summary.select(SID, F.col("_last_pv").alias(PVID), F.col("_last_url").alias(URL),
+    boundary = summary.select(SID, F.col("_last_pv").alias(PVID), F.col("_last_url").alias("from_url"),
                               F.lead("_first_pv").over(by_visit).alias("to_pv"),
                               F.lead("_first_url").over(by_visit).alias("to_url"))
-    columns = [SID, PVID, F.col(URL).alias("from_url"), "to_pv", "to_url"]
+    return inner.withColumnRenamed(URL, "from_url"), boundary
+
+
+def view_transitions(views: DataFrame, ids: IdRange | None = None) -> DataFrame:
+    """Every distinct view with the id and URL of the next view of its visit.
+
+    Columns: visit id, view id, ``from_url``, ``to_pv`` and ``to_url`` (both NULL for a
+    visit's last view). A window ordered by view id links the views inside each run
+    (see :func:`visit_runs`); the last view of a run is then linked to the first view of
+    the visit's next run through a per-run summary, so no task ever orders a whole visit.
+    """
+    inner, boundary = _links(views, ids or id_range(views))
+    columns = [SID, PVID, "from_url", "to_pv", "to_url"]
     return inner.select(*columns).unionByName(boundary.select(*columns))
 
 
+def count_visits(rows: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
+    """Per ``by`` group of ``rows`` (visit id, ``by`` and a number ``n``): the sum of ``n`` and
+    ``sessions``, the distinct visits. Works in ``tasks`` tasks, whatever the rows' bytes."""
+    return (rows.repartition(tasks, SID, *by).groupBy(SID, *by).agg(F.sum("n").alias("n"))
+            .groupBy(*by).agg(F.sum("n").alias("n"), F.count(SID).alias("sessions")))
+
+
+def count_transitions(views: DataFrame) -> DataFrame:
+    """Per ``from_url`` and ``to_url`` (NULL for exits): ``n``, the view pairs, and
+    ``sessions``, the distinct visits with one.
+
+    A long visit's equal steps are first counted per run, where they already lie together.
+    """
+    ids, step = id_range(views), ["from_url", "to_url"]
+    inner, boundary = _links(views, ids)
+    counted = inner.groupBy("_run", SID, *step).agg(F.count(F.lit(1)).alias("n")).drop("_run")
+    return count_visits(counted.unionByName(boundary.groupBy(SID, *step).agg(
+        F.count(F.lit(1)).alias("n"))), step, ids.tasks)
+
+
 def views_after_anchors(views: DataFrame, label: Column, labels: Sequence[str]) -> DataFrame:
     """The (anchor view, later view) pairs of each visit, counted instead of listed.
 
@@ -98,7 +141,8 @@ def views_after_anchors(views: DataFrame, label: Column, labels: Sequence[str])
     before it, from running counts per run plus the anchors of the visit's earlier runs.
     """
     flags = [(F.col("_label") == name).cast("int") for name in labels]
-    runs = visit_runs(views, label.alias("_label"))
+    ids = id_range(views)
+    runs = visit_runs(views, label.alias("_label"), ids=ids)
     before = Window.partitionBy("_run", SID).orderBy(PVID).rowsBetween(
         Window.unboundedPreceding, -1)
     weighted = runs.select("_run", SID, URL, *[
@@ -111,13 +155,13 @@ def views_after_anchors(views: DataFrame, label: Column, labels: Sequence[str])
     earlier = Window.partitionBy(SID).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     summary = runs.groupBy("_run", SID).agg(
         F.max(PVID).alias("_last_pv"), F.max_by("_label", PVID).alias("_last_label"),
-        *[F.sum(flag).alias(f"_n_{i}") for i, flag in enumerate(flags)])
+        *[F.sum(flag).alias(f"_n_{i}") for i, flag in enumerate(flags)]).repartition(ids.tasks, SID)
     offsets = summary.select("_run", SID, "_last_pv", "_last_label", *[
         F.coalesce(F.sum(f"_n_{i}").over(earlier), F.lit(0)).alias(f"_off_{i}")
         for i in range(len(labels))])
 
-    totals = (per_url.join(offsets, ["_run", SID])
-              .groupBy(SID, URL)
+    totals = (per_url.join(offsets.repartition(ids.tasks, "_run", SID), ["_run", SID])
+              .repartition(ids.tasks, SID, URL).groupBy(SID, URL)
               .agg(*[F.sum(F.col(f"_off_{i}") * F.col("_views") + F.col(f"_in_{i}"))
                      .alias(f"_p_{i}") for i in range(len(labels))]))
     stacked = totals.select(SID, F.col(URL).alias("landing_page"), F.explode(F.array(*[

@@ -10,10 +10,10 @@ from shoplens.operators.columns import PVID, SID, TS, URL
 from shoplens.operators.common_runs import common_runs
 from shoplens.operators.paths import (
     click_paths,
+    count_transitions,
     first_anchors,
     next_view,
     path_segments,
-    view_transitions,
 )
 from shoplens.plans import params as P
 
@@ -85,10 +85,8 @@ def click_path_segments(views: DataFrame, size: int = 1000) -> DataFrame:
 
 def page_transition_counts(views: DataFrame) -> DataFrame:
     """Per (from_url, to_url), including exits (to_url NULL): view pairs and visits."""
-    return (view_transitions(views)
-            .groupBy("from_url", "to_url")
-            .agg(F.count(F.lit(1)).alias("transitions"),
-                 F.count_distinct(SID).alias("sessions")))
+    return count_transitions(views).select(
+        "from_url", "to_url", F.col("n").alias("transitions"), "sessions")
 
 
 def common_page_paths(views: DataFrame, percent: float = 1) -> DataFrame:

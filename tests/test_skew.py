@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
+from math import ceil
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shoplens.operators import paths
 from shoplens.operators.paths import first_anchors, next_view, view_transitions, visit_runs
+from shoplens.plans.paths import (
+    page_transition_counts,
+)
 from shoplens.sources.schemas import SCHEMAS
 
 URLS = ["/home", "/products", "/cart", "/lander-1", "/the-original-mr-fuzzy"]
@@ -104,3 +111,24 @@ def test_views_per_task_stay_bounded_as_the_log_grows(spark, monkeypatch):
         views = spark.createDataFrame(_log(n_hot), SCHEMAS["website_pageviews"])
         held = visit_runs(views).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
         assert held < 3 * 200
+
+
+@pytest.mark.parametrize("report", [
+    page_transition_counts,
+])
+def test_shuffles_of_views_have_as_many_tasks_as_views_need(spark, monkeypatch, report):
+    monkeypatch.setattr(paths, "VIEWS_PER_TASK", 200)
+    views = spark.createDataFrame(_log(12000), SCHEMAS["website_pageviews"])
+    tasks, plans, checkpoint = ceil(views.count() / 200), [], DataFrame.checkpoint
+
+    def planned(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(rows, *args)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", planned)
+    plans.append(report(views)._jdf.queryExecution().executedPlan().toString())
+    shuffles = re.findall(r"Exchange hashpartitioning\((?:website_session_id|_run|path|from_url)#"
+                          r".*website_session_id#.* (\d+)\), (\w+)|"
+                          r"Exchange hashpartitioning\(website_session_id#.* (\d+)\), (\w+)",
+                          "\n".join(plans))
+    assert shuffles and {"".join(s) for s in shuffles} == {f"{tasks}REPARTITION_BY_NUM"}
