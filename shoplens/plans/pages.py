@@ -9,7 +9,7 @@ from shoplens.functions import in_range, per_unit, rate, week_start
 from shoplens.operators.columns import PVID, SID, TS, URL
 from shoplens.operators.conversion import conversion
 from shoplens.operators.markov import goal_chances
-from shoplens.operators.paths import view_transitions
+from shoplens.operators.paths import count_transitions
 from shoplens.operators.reach import count_reach
 from shoplens.operators.visits import distinct_visits, join_views, segment, view_profile
 from shoplens.plans import params as P
@@ -251,8 +251,8 @@ def page_exit_cost(views: DataFrame, goal: str = P.THANK_YOU) -> DataFrame:
     of visits that end on the page times the chance they would have had on the pages after it.
     """
     work_dir(views.sparkSession)
-    steps = (view_transitions(views).groupBy("from_url", "to_url")
-             .agg(F.count_distinct(SID).alias("n")).checkpoint())
+    steps = count_transitions(views).select(
+        "from_url", "to_url", F.col("sessions").alias("n")).checkpoint()
     pages = steps.groupBy(F.col("from_url").alias("state")).agg(
         F.sum("n").alias("total"),
         F.sum(F.when(F.col("to_url") == goal, F.col("n")).otherwise(0)).alias("to_goal"),
