@@ -25,7 +25,8 @@ def first_anchors(anchors: DataFrame, groups: Sequence[str]) -> DataFrame:
     return anchors.groupBy(*groups, SID).agg(F.min(PVID).alias("anchor_pv"))
 
 
-def next_view(views: DataFrame, firsts: DataFrame, groups: Sequence[str]) -> DataFrame:
+def next_view(views: DataFrame, firsts: DataFrame, groups: Sequence[str],
+              page: str | None = None) -> DataFrame:
     """Per row of ``firsts`` (groups, visit, ``anchor_pv``): the visit's view with the
     smallest id above ``anchor_pv``, whatever its URL or time, as ``next_pv`` and
     ``next_url``; both NULL when the visit ends at the anchor.
@@ -33,14 +34,17 @@ def next_view(views: DataFrame, firsts: DataFrame, groups: Sequence[str]) -> Dat
     Anchors are views of the same table, so the view after an anchor is that view's
     transition (see :func:`view_transitions`). Looking it up is an equi-join on the
     unique (visit, view id) pair: a long visit's rows spread over all tasks, and no
-    anchor is ever compared with the other views of its visit. Only visits with an anchor
-    are linked at all.
+    anchor is ever compared with the other views of its visit. If all anchors are views of
+    one ``page``, only the steps from there are looked up.
     """
-    visited = views.join(firsts.select(SID).distinct(), SID, "left_semi")
-    steps = view_transitions(visited, id_range(views)).select(
-        SID, F.col(PVID).alias("anchor_pv"), F.col("to_pv").alias("next_pv"),
-        F.col("to_url").alias("next_url"))
-    return firsts.select(*groups, SID, "anchor_pv").join(steps, [SID, "anchor_pv"], "left")
+    ids = id_range(views)
+    steps = view_transitions(views, ids)
+    if page is not None:
+        steps = steps.where(F.col("from_url") == page)
+    steps = steps.select(SID, F.col(PVID).alias("anchor_pv"), F.col("to_pv").alias("next_pv"),
+                         F.col("to_url").alias("next_url"))
+    return (firsts.select(*groups, SID, "anchor_pv").repartition(ids.tasks, SID, "anchor_pv")
+            .join(steps.repartition(ids.tasks, SID, "anchor_pv"), [SID, "anchor_pv"], "left"))
 
 
 class IdRange(NamedTuple):

@@ -28,9 +28,9 @@ def anchor_view_periods(views: DataFrame, anchor: str = P.PRODUCTS, start: str =
             .select(SID, PVID, period.alias("time_period")).distinct())
 
 
-def _next_after_period_anchor(views: DataFrame, **kw) -> DataFrame:
-    firsts = first_anchors(anchor_view_periods(views, **kw), ["time_period"])
-    return next_view(views, firsts, ["time_period"])
+def _next_after_period_anchor(views: DataFrame, anchor: str = P.PRODUCTS, **kw) -> DataFrame:
+    firsts = first_anchors(anchor_view_periods(views, anchor, **kw), ["time_period"])
+    return next_view(views, firsts, ["time_period"], anchor)
 
 
 def session_next_view(views: DataFrame, **kw) -> DataFrame:
@@ -67,7 +67,7 @@ def next_page_paths_monthly(views: DataFrame, anchor: str = P.PRODUCTS) -> DataF
     that month is followed by that page (NULL when the visit ends there)."""
     anchors = (views.where((F.col(URL) == anchor) & F.col(TS).isNotNull())
                .select(SID, PVID, F.year(TS).alias("yr"), F.month(TS).alias("mo")))
-    nxt = next_view(views, first_anchors(anchors, ["yr", "mo"]), ["yr", "mo"])
+    nxt = next_view(views, first_anchors(anchors, ["yr", "mo"]), ["yr", "mo"], anchor)
     return (nxt.groupBy("yr", "mo", F.col("next_url").alias("next_page"))
             .agg(F.count(F.lit(1)).alias("sessions")))
 
