@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.columns import PVID, SID
-from shoplens.operators.paths import view_transitions
+from shoplens.operators.paths import count_visits, id_range, view_transitions
 from shoplens.session import work_dir
 
 
@@ -22,14 +22,18 @@ def common_runs(views: DataFrame, percent: float) -> DataFrame:
     times the average length of a visit), so tables of runs are small enough to broadcast.
     """
     work_dir(views.sparkSession)
-    visits = views.agg(F.count_distinct(SID)).scalar()
-    steps = view_transitions(views).where("to_pv is not null")
+    ids = id_range(views)
+    steps = view_transitions(views, ids).checkpoint()
+    visits = steps.where("to_pv is null").agg(F.count(SID)).scalar()  # each has one last view
     # One row per view that a run starts at, with the view after it.
-    starts = steps.select(SID, PVID, "to_pv", F.array("from_url", "to_url").alias("path"))
+    starts = steps.where("to_pv is not null").select(SID, PVID, "to_pv", F.array("from_url", "to_url").alias("path"))
     found = []
     while True:
-        starts = starts.checkpoint()
-        common = (starts.groupBy("path").agg(F.count_distinct(SID).alias("sessions"))
+        # A long visit's equal runs are first counted in many parts of it.
+        part = F.pmod(F.hash(PVID), F.lit(ids.tasks)).alias("_part")
+        parts = (starts.select(SID, part, "path").repartition(ids.tasks, SID, "_part")
+                 .groupBy(SID, "_part", "path").agg(F.count(F.lit(1)).alias("n")))
+        common = (count_visits(parts, ["path"], ids.tasks)
                   .where(100 * F.col("sessions") >= visits * percent).checkpoint())
         if found:
             inner = common.select(F.explode(F.array(
@@ -41,6 +45,7 @@ def common_runs(views: DataFrame, percent: float) -> DataFrame:
             return reduce(DataFrame.unionByName, found)
         kept = starts.join(F.broadcast(common.select("path")), "path")
         follower = kept.select(SID, F.col(PVID).alias("to_pv"), F.col("path").alias("_next"))
-        starts = kept.join(follower, [SID, "to_pv"]).select(
+        starts = kept.repartition(ids.tasks, SID, "to_pv").join(
+            follower.repartition(ids.tasks, SID, "to_pv"), [SID, "to_pv"]).select(
             SID, PVID, "to_pv",
-            F.concat("path", F.slice("_next", -1, 1)).alias("path"))
+            F.concat("path", F.slice("_next", -1, 1)).alias("path")).checkpoint()
