@@ -197,13 +197,16 @@ def path_segments(views: DataFrame, size: int) -> DataFrame:
     A view's place in its visit is its place in its run (see :func:`visit_runs`) plus the
     views in earlier runs, so no task ever holds more of a visit than a run.
     """
-    runs = visit_runs(views)
+    ids = id_range(views)
+    runs = visit_runs(views, ids=ids)
     earlier = Window.partitionBy(SID).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (runs.groupBy("_run", SID).agg(F.count(F.lit(1)).alias("_n"))
-               .select("_run", SID, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    offsets = (runs.groupBy("_run", SID).agg(F.count(F.lit(1)).alias("_n")).repartition(ids.tasks, SID)
+               .select("_run", SID, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+               .repartition(ids.tasks, "_run", SID))
     place = F.row_number().over(Window.partitionBy("_run", SID).orderBy(PVID)) - 1
     placed = runs.withColumn("_place", place).join(offsets, ["_run", SID])
     segment = F.floor((F.col("_before") + F.col("_place")) / size).alias("segment")
     pairs = F.array_sort(F.collect_list(F.struct(F.col(PVID), F.col(URL))))
-    return (placed.groupBy(SID, segment).agg(pairs.alias("_pairs"))
+    return (placed.select(SID, segment, PVID, URL).repartition(ids.tasks, SID, "segment")
+            .groupBy(SID, "segment").agg(pairs.alias("_pairs"))
             .select(SID, "segment", F.transform("_pairs", lambda p: p[URL]).alias("path")))

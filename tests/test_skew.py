@@ -15,6 +15,7 @@ from shoplens.operators import paths
 from shoplens.operators.paths import first_anchors, next_view, view_transitions, visit_runs
 from shoplens.plans.pages import page_exit_cost
 from shoplens.plans.paths import (
+    click_path_segments,
     common_page_paths,
     next_page_paths_monthly,
     page_transition_counts,
@@ -121,6 +122,7 @@ def test_views_per_task_stay_bounded_as_the_log_grows(spark, monkeypatch):
     page_exit_cost,
     next_page_paths_monthly,
     common_page_paths,
+    click_path_segments,
 ])
 def test_shuffles_of_views_have_as_many_tasks_as_views_need(spark, monkeypatch, report):
     monkeypatch.setattr(paths, "VIEWS_PER_TASK", 200)
