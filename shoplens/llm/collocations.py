@@ -1,10 +1,12 @@
 """Mining word collocations with an FM-index per shard of the corpus.
 
 A shard holds the words of some documents of one language as numbers. Its FM-index finds the
-occurrences of a phrase as a range of rows, and extends the phrase by every word before or
-after it at once: two indexes, one of the reversed words, keep their ranges in step. Counts are
-summed over the shards. A phrase can't be more frequent than its parts, so words and pairs that
-are too rare in all shards together are left out before longer phrases are formed.
+occurrences of a phrase as a range of rows and extends the phrase by every word after it at once.
+So each shard lists its distinct windows of five words with their counts, shorter ones only
+before a break. Sorting the windows of all shards brings the occurrences of every phrase together,
+as it begins neighbouring windows: phrases are counted in one pass over them, and what is common
+needn't be sent back to the shards. A phrase can't be more frequent than its words, so words that
+are too rare in all shards together count as breaks.
 """
 
 from __future__ import annotations
@@ -14,53 +16,71 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.arrow import map_batches
-from shoplens.llm.words import LOWER, mix
+from shoplens.llm.words import LOWER
 from shoplens.session import fresh_dir
 
 BREAK = b"\xff"  # no byte of any UTF-8 text
 PIECES = bytes(BREAK[0] if chr(b) in ".,;:!?\n\v\f\r" else LOWER[b] for b in range(256))
 LONGEST = 5
+WORD_GROUPS = 4096
 
 
 class WordIndex:
-    """FM-index of word numbers in which 0 marks a break, with rows sorted by ``depth`` words.
+    """FM-index of word numbers in which 0 marks a break.
 
-    Ranges of phrases are right for up to ``depth`` words.
+    Its rows are the places of the sequence, sorted by the word there, then by the three before
+    it. So the occurrences of a phrase of up to ``LONGEST - 1`` words are a range of rows.
     """
 
-    def __init__(self, words: np.ndarray, depth: int):
-        order = np.arange(len(words))
-        for place in reversed(range(depth)):
-            order = order[np.argsort(np.roll(words, -place)[order], kind="stable")]
-        self.before = words[order - 1]
-        self.moved = np.empty(len(words), np.int64)  # row of the suffix one word longer
-        self.moved[np.argsort(self.before, kind="stable")] = np.arange(len(words))
+    def __init__(self, words: np.ndarray):
+        pairs = words.astype(np.int64) << 32 | np.roll(words, 1)
+        order = np.argsort(np.roll(pairs, 2), kind="stable")
+        order = order[np.argsort(pairs[order], kind="stable")]
+        self.after = np.roll(words, -1)[order]
+        self.moved = np.empty(len(words), np.int64)  # row of the phrase one word longer
+        self.moved[np.argsort(self.after, kind="stable")] = np.arange(len(words))
 
-    def extend(self, start: np.ndarray, size: np.ndarray, twin: np.ndarray) -> tuple:
-        """Extend phrases by each word before them, given their first rows here, their numbers
-        of rows, and their first rows in the index of the reversed words.
+    def extend(self, start: np.ndarray, size: np.ndarray) -> tuple:
+        """Extend phrases, given their first rows and numbers of rows, by each word after them.
 
-        Returns phrase and word of every extension, and its own ``start``, ``size``, ``twin``.
+        Returns phrase and word of every extension, and its own ``start`` and ``size``.
         """
         first = np.cumsum(size) - size
         phrase = np.repeat(np.arange(len(size)), size)
         rows = np.arange(len(phrase)) + (start - first)[phrase]
-        word = self.before[rows].astype(np.int64)
-        order = np.argsort(phrase << 32 | word, kind="stable")
-        phrase, word = phrase[order], word[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (phrase[1:] != phrase[:-1]) | (word[1:] != word[:-1])
-        at = np.flatnonzero(new)
-        count = np.diff(np.append(at, len(order)))
-        phrase, word = phrase[at], word[at]
-        found = (phrase, word, self.moved[rows[order[at]]], count, twin[phrase] + at - first[phrase])
-        return tuple(values[word > 0] for values in found)
+        found = phrase << 32 | self.after[rows]
+        order = np.argsort(found, kind="stable")
+        found = found[order]
+        at = np.flatnonzero(np.diff(found, prepend=-1))
+        count = np.diff(np.append(at, len(found)))
+        return found[at] >> 32, found[at] & 0xFFFFFFFF, self.moved[rows[order[at]]], count
+
+
+def windows(numbers: np.ndarray, some: int = 500_000) -> Iterator[tuple]:
+    """The distinct windows of ``LONGEST`` words, and those of 2 words or more that a break ends
+    (filled up with 0), with their counts; those of about ``some`` places at a time."""
+    index = WordIndex(numbers)
+    words, sizes = np.unique(numbers, return_counts=True)
+    starts = np.cumsum(sizes) - sizes
+    for part in np.split(np.arange(len(words)), np.flatnonzero(np.diff(starts // some)) + 1):
+        part = part[words[part] > 0]
+        start, size = starts[part], sizes[part]
+        found = np.zeros((len(part), LONGEST), np.int32)
+        found[:, 0] = words[part]
+        for length in range(1, LONGEST):
+            of, word, start, count = index.extend(start, size)
+            found = found[of]
+            found[:, length] = word
+            ended = word == 0
+            if length > 1:
+                yield found[ended], count[ended]
+            found, start, size = found[~ended], start[~ended], count[~ended]
+        yield found, size
 
 
 def _build_shards(docs: DataFrame, shard_words: int) -> DataFrame:
@@ -103,86 +123,82 @@ def _build_shards(docs: DataFrame, shard_words: int) -> DataFrame:
         run, "lang string, words array<string>, counts array<long>, numbers binary")
 
 
-def _pair_keys(hashes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(mix(hashes[first]) + hashes[second]).view(np.int64)
-
-
-class Shard:
-    """A shard's sequence of word numbers, and a hash per word and language."""
-
-    def __init__(self, row: dict):
-        self.numbers = np.frombuffer(zstandard.decompress(row["numbers"]), np.int32)
-        self.words = [BREAK, *(w.encode("utf-8", "surrogatepass") for w in row["words"])]
-        seed = xxhash.xxh3_64_intdigest(row["lang"].encode("utf-8", "surrogatepass"))
-        self.hashes = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in self.words], np.uint64)
-
-    def pairs(self, index: WordIndex, frequent: list[int]) -> tuple:
-        """Ranges of all pairs of ``frequent`` words: both words, then as from ``extend``."""
-        counts = np.bincount(self.numbers, minlength=len(self.words))
-        start, second = np.cumsum(counts) - counts, np.array(sorted(frequent), np.int64)
-        phrase, first, *ranges = index.extend(start[second], counts[second], start[second])
-        common = np.isin(first, second)
-        return first[common], second[phrase[common]], *(r[common] for r in ranges)
-
-    def phrases(self, frequent: list[int], pair_keys: list[int]) -> Iterator[tuple]:
-        """Word numbers (one row per phrase) and counts of all phrases of 2 to ``LONGEST``
-        words whose pairs are all in ``pair_keys``."""
-        forward = WordIndex(self.numbers, LONGEST - 1)
-        backward = WordIndex(self.numbers[::-1], LONGEST - 1)
-        first, second, start, size, twin = self.pairs(forward, frequent)
-        known = np.isin(_pair_keys(self.hashes, first, second), np.array(pair_keys, np.int64))
-        start, size, twin = start[known], size[known], twin[known]
-        phrases = np.stack((first[known], second[known]), axis=1)
-        pairs = phrases[:, 0] << 32 | phrases[:, 1]
-        yield phrases, size
-        for length in range(3, LONGEST + 1):
-            if length % 2:  # by the word after the phrase
-                of, word, twin, size, start = backward.extend(twin, size, start)
-                edge, phrases = phrases[of, -1] << 32 | word, np.column_stack((phrases[of], word))
-            else:
-                of, word, start, size, twin = forward.extend(start, size, twin)
-                edge, phrases = word << 32 | phrases[of, 0], np.column_stack((word, phrases[of]))
-            known = np.isin(edge, pairs)
-            phrases, start, size, twin = phrases[known], start[known], size[known], twin[known]
-            yield phrases, size
-
-
-def _count_pairs(shards: DataFrame) -> DataFrame:
-    """Per shard, ``keys`` and ``counts`` of the pairs of its ``frequent`` words."""
+def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
+    """The rows of words that all shards of a language together hold at least ``min_count`` times,
+    with that sum as ``a`` and an ``id`` that is the same in all shards and nowhere 0.
 
-    def make():
-        def apply(batch):
-            out = {"keys": [], "counts": []}
-            for row in batch.to_pylist():
-                shard = Shard(row)
-                first, second, _, size, _ = shard.pairs(WordIndex(shard.numbers, 1), row["frequent"])
-                out["keys"].append(_pair_keys(shard.hashes, first, second))
-                out["counts"].append(size)
-            return {"shard": batch.column("shard")} | out
-
-        return apply
+    Sums and ids come from one shuffle by groups of words. Ids are numbered in their group."""
+    group = F.pmod(F.hash("lang", "phrase"), F.lit(WORD_GROUPS))
+    total = F.sum("a").over(Window.partitionBy("group", "lang", "phrase"))
+    place = F.dense_rank().over(Window.partitionBy("group").orderBy("lang", "phrase"))
+    return (counts.withColumn("group", group).repartition("group")
+            .withColumn("a", total).where(F.col("a") >= min_count)
+            .withColumn("id", place * WORD_GROUPS + F.col("group")).drop("group"))
 
-    return map_batches(shards, make, "shard long, keys array<long>, counts array<long>")
 
+def _list_windows(shards: DataFrame) -> DataFrame:
+    """``w1`` to ``w5``, ids of words or 0, and the count ``a`` of each window of each shard.
 
-def _count_phrases(shards: DataFrame) -> DataFrame:
-    """``lang``, ``phrase`` and ``a``, its count, per shard and phrase."""
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("a", pa.int64())])
+    ``frequent`` has the ``id`` of every word ``number`` of the shard that is no break."""
+    names = [*(f"w{i + 1}" for i in range(LONGEST)), "a"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                shard = Shard(row)
-                for phrases, size in shard.phrases(row["frequent"], row["pairs"] or []):
-                    for at in range(0, len(size), 50_000):
-                        some = phrases[at:at + 50_000].tolist()
-                        texts = [b" ".join([shard.words[i] for i in p]) for p in some]
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([row["lang"]] * len(some), pa.string()),
-                             pa.array(texts, pa.binary()).cast(pa.string()),
-                             pa.array(size[at:at + 50_000])], schema=schema)
+            for packed, frequent in zip(batch.column("numbers"), batch.column("frequent")):
+                numbers = np.frombuffer(zstandard.decompress(packed.as_py()), np.int32)
+                ids = np.zeros(numbers.max() + 1, np.int32)
+                ids[frequent.values.field("number").to_numpy()] = frequent.values.field("id")
+                numbers = ids[numbers]
+                numbers = numbers[(numbers > 0) | (np.roll(numbers, 1) > 0)]
+                for found, count in windows(np.append(numbers, np.int32(0))):
+                    columns = [*found.T, count.astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.ascontiguousarray(c)) for c in columns], names)
+
+    schema = ", ".join(f"{name} int" for name in names)
+    return shards.select("numbers", "frequent").mapInArrow(run, schema)
+
+
+def _count_phrases(found: DataFrame, min_count: int) -> DataFrame:
+    """``ids`` and count ``a`` of all phrases that begin at least ``min_count`` windows."""
+
+    def make():
+        def apply(batch):
+            one_two, three_four, five_a = (c.to_numpy() for c in batch.columns)
+            words = np.stack((one_two >> 32, one_two & 0xFFFFFFFF, three_four >> 32,
+                              three_four & 0xFFFFFFFF, five_a >> 32), axis=1)
+            new = np.ones(words.shape, bool)
+            new[1:] = np.logical_or.accumulate(words[1:] != words[:-1], axis=1)
+            ids, sizes, counts = [], [], []
+            for length in range(2, LONGEST + 1):
+                at = np.flatnonzero(new[:, length - 1])
+                count = np.add.reduceat(five_a & 0xFFFFFFFF, at)
+                kept = count >= min_count
+                kept[[0, -1]] = True  # may go on in the batches before and after
+                kept &= words[at, length - 1] > 0
+                ids.append(words[at[kept], :length].ravel())
+                sizes.append(np.full(kept.sum(), length))
+                counts.append(count[kept])
+            ends = np.append(0, np.cumsum(np.concatenate(sizes)))
+            return {"ids": pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate(ids)),
+                    "a": np.concatenate(counts)}
+
+        return apply
+
+    # Three numbers instead of six sort faster; equal words stay together.
+    keys = [F.shiftleft(F.col(high).cast("long"), 32).bitwiseOR(F.col(low).cast("long")).alias(high)
+            for high, low in (("w1", "w2"), ("w3", "w4"), ("w5", "a"))]
+    counted = map_batches(found.select(keys).sort("w1", "w3", "w5"), make, "ids array<int>, a long")
+    return counted.groupBy("ids").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
+
 
-    return shards.mapInArrow(run, "lang string, phrase string, a long")
+def _spelled(phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """``lang``, ``phrase`` and ``a`` of phrases given as ``ids`` of ``words``."""
+    parts = phrases.select("*", F.posexplode("ids").alias("place", "id")).join(
+        words.select("id", "lang", F.col("phrase").alias("word")).hint("merge"), "id")
+    placed = F.array_sort(F.collect_list(F.struct("place", "word")))
+    return parts.groupBy("ids", "lang", "a").agg(placed.alias("placed")).select(
+        "lang", F.array_join("placed.word", " ").alias("phrase"), "a")
 
 
 def find_collocations(docs: DataFrame, min_count: int = 100, top: int = 2000,
@@ -207,27 +223,21 @@ def find_collocations(docs: DataFrame, min_count: int = 100, top: int = 2000,
     counts = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts"))).select(
         "shard", "lang", (F.col("pos") + 1).alias("number"), F.col("col.words").alias("phrase"),
         F.col("col.counts").alias("a"))
-    frequent = F.col("a") >= min_count
-    words = written(counts.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(frequent),
-                    "words")
-    # Merge joins at every size: what is frequent grows with the corpus.
-    in_shard = counts.drop("a").join(words.hint("merge"), ["lang", "phrase"]).groupBy("shard").agg(
-        F.collect_list("number").alias("frequent"))
-    shards = shards.drop("counts").join(written(in_shard, "frequent").hint("merge"), "shard")
-
-    pairs = written(_count_pairs(shards), "pairs")
-    common = (pairs.select(F.inline(F.arrays_zip("keys", "counts"))).toDF("key", "a")
-              .groupBy("key").agg(F.sum("a").alias("a")).where(frequent).select("key"))
-    in_shard = (pairs.select("shard", F.explode("keys").alias("key"))
-                .join(written(common, "common").hint("merge"), "key")
-                .groupBy("shard").agg(F.collect_list("key").alias("pairs")))
-    phrases = written(
-        _count_phrases(shards.join(written(in_shard, "common-in-shard").hint("merge"), "shard"))
-        .groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(frequent), "phrases")
+    frequent = written(_frequent(counts, min_count), "frequent")
+    words = written(frequent.select("id", "lang", "phrase", "a").distinct(), "words")
+    in_shard = frequent.groupBy("shard").agg(
+        F.collect_list(F.struct("number", "id")).alias("frequent"))
+    # A merge join at every size: what is frequent grows with the corpus.
+    shards = shards.select("shard", "numbers").join(
+        written(in_shard, "frequent-in-shard").hint("merge"), "shard")
+
+    found = written(_list_windows(shards), "windows")
+    phrases = written(_spelled(_count_phrases(found, min_count), words), "phrases")
     totals = (spark.read.parquet(f"{folder}/shards")
               .select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)
                       .alias("n")).groupBy("lang").agg(F.sum("n").alias("n")))
-    return _best(_scored(_outside_longer(phrases), phrases.unionByName(words), totals), top)
+    counts = phrases.unionByName(words.drop("id"))
+    return _best(_scored(_outside_longer(phrases), counts, totals), top)
 
 
 def _outside_longer(phrases: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from shoplens.llm import collocations, ranked_search, repeated_passages
@@ -121,6 +122,26 @@ def test_no_collocations_without_documents(spark):
     assert collocations.find_collocations(table(spark, [None, "", "one two"])).count() == 0
 
 
+def test_collocation_steps_grow_with_the_text(spark, monkeypatch, tmp_path):
+    """Four times the text makes many more pairs common; what passes between steps must not grow
+    by more pairs times more shards."""
+    rnd = random.Random(2)
+    texts = [" ".join(f"w{rnd.randrange(60)}" for _ in range(500)) for _ in range(128)]
+    held = []
+    for docs in (32, 128):
+        folder = tmp_path / str(docs)
+        monkeypatch.setattr(collocations, "fresh_dir", lambda *_, folder=folder: str(folder))
+        found = collocations.find_collocations(table(spark, texts[:docs]), 12, shard_words=1000)
+        assert found.count() > 0
+        held.append({step.name: sum(
+            group.column(i).num_values for part in step.glob("*.parquet")
+            for file in [pq.ParquetFile(part).metadata] for group in map(file.row_group, range(
+                file.num_row_groups)) for i in range(group.num_columns))
+            for step in folder.iterdir()})
+    # The phrases themselves are the result: as many as are common.
+    assert all(held[1][step] < 5 * n for step, n in held[0].items() if step != "phrases"), held
+
+
 def terms_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
 
